@@ -131,8 +131,12 @@ def date_from_parts(year: Column | str, month: Column | str, day: Column | str)
 
 
 def two_decimals(x: Column | str) -> Column:
-    """Number with exactly two decimals and no grouping, e.g. ``-2.00``; NULL stays NULL."""
-    return F.format_string("%.2f", _col(x).cast("double"))
+    """Number with exactly two decimals and no grouping, e.g. ``-2.00``; NULL stays NULL.
+
+    The guard matters: formatting a NULL would print a truncated ``null``.
+    """
+    v = _col(x).cast("double")
+    return F.when(v.isNotNull(), F.format_string("%.2f", v))
 
 
 def encode_line(df_cols: dict[str, Column] | None = None) -> Column:
