@@ -20,14 +20,37 @@ from tarmac.schema import DAILY_FILE_SCHEMA, FLIGHT_COLUMNS
 DATE_PARTITION = "date"
 
 
-def write_lines_by_date(lines: DataFrame, root: str) -> None:
+def write_lines_by_date(
+    lines: DataFrame,
+    root: str,
+    rows_per_file: int = 2_000_000,
+    tasks: int | None = None,
+) -> None:
     """Write ``date, value`` rows as text folders ``date=YYYY-MM-DD``, replacing those dates.
 
-    The rebalance hint lets adaptive execution split a date with very many rows
-    into several files and pack small dates together.
+    Rows are hash-partitioned on (date, salt) over ``tasks`` writers (default:
+    the session's shuffle partitions). The salt is 0 for an ordinary date; a
+    date with more than ``rows_per_file`` rows is spread over several files
+    and tasks by a hash of the line, so one very busy date never lands in a
+    single task. The per-date row counts are one small aggregate (one row per
+    date) joined back by broadcast.
     """
+    spark = lines.sparkSession
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = lines.groupBy(DATE_PARTITION).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("_spread")
+    )
+    hot = spread.where(F.col("_spread") > 1)
+    salted = lines.join(F.broadcast(hot), DATE_PARTITION, "left").select(
+        DATE_PARTITION,
+        "value",
+        F.when(F.col("_spread").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64("value"), F.col("_spread")))
+        .alias("_salt"),
+    )
     (
-        lines.hint("rebalance", DATE_PARTITION)
+        salted.repartition(n, DATE_PARTITION, "_salt")
+        .drop("_salt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_PARTITION)
