@@ -117,5 +117,5 @@ def test_range_scan_reads_only_partitions_in_range(spark, tables_dir, scratch):
     tables.write_daily_files(spark.read.parquet(os.path.join(tables_dir, "flights.parquet")), root)
     got = ingest.flights_in_range_of(spark, root)
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(date" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*date", plan)
     assert_same_rows(got.collect(), duck_rows(tables_dir, ingest.FLIGHTS_IN_RANGE_SQL))
