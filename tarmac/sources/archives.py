@@ -120,6 +120,18 @@ def expand_archives(archives: DataFrame, chunk: int = 10_000) -> DataFrame:
     return src.mapInPandas(unzip, EXPANDED_SCHEMA)
 
 
+def spread_archives(archives: DataFrame) -> DataFrame:
+    """One archive per task where possible.
+
+    A zip is unsplittable and holds a whole month, so archives are hashed on
+    their path over the session's shuffle partitions. The explicit count keeps
+    adaptive execution from packing several (small-looking, compressed)
+    archives into one task.
+    """
+    n = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.repartition(n, "path")
+
+
 def _field_count(line: Column) -> Column:
     """Number of comma-separated fields, counting commas outside double-quoted text only."""
     unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
@@ -146,13 +158,16 @@ def parse_records(expanded: DataFrame) -> DataFrame:
     reason = F.when(F.col("n_fields") < MIN_FIELDS, F.lit(REASON_SHORT)).when(
         flight_date.isNull(), F.lit(REASON_BAD_DATE)
     )
-    return parsed.select(
-        "path",
-        "record_no",
+    judged = F.struct(
+        F.col("path"),
+        F.col("record_no"),
         reason.alias("reason"),
         *[F.coalesce(F.col(f"r.c{p}"), F.lit("")).alias(name) for p, name in zip(KEPT_POSITIONS, LINE_FIELDS)],
         flight_date.alias("flight_date"),
     )
+    # A one-element generator keeps filters on ``reason`` from being pushed
+    # down with the parse copied into them.
+    return parsed.select(F.inline(F.array(judged)))
 
 
 def good_records(parsed: DataFrame) -> DataFrame:
@@ -214,7 +229,7 @@ def ingest_archives(archives: DataFrame, flights_root: str, rejects_root: str) -
     """
     # Spread archives over tasks; each one is unzipped once and its lines are
     # kept (memory, then disk) for both outputs.
-    expanded = expand_archives(archives.repartition("path")).persist(StorageLevel.MEMORY_AND_DISK)
+    expanded = expand_archives(spread_archives(archives)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed = parse_records(expanded)
         good = good_records(parsed)
