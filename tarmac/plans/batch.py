@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import delays, traffic
+from tarmac.operators import approx, delays, traffic
 from tarmac.plans.common import flights, read_table
 from tarmac.sinks import lookup, publish, store_table
 from tarmac.workspace import table_path
@@ -330,3 +330,21 @@ GROUP BY hour
 def hourly_departure_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Operated flights and mean departure delay per scheduled hour."""
     return delays.hourly_departure_delay(flights(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_busiest_airports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten busiest airports by operated departures plus arrivals, error-bounded totals."""
+    return approx.approx_busiest_airports(flights(spark, tables_dir))
+
+
+def approx_distinct_destinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct destinations of operated flights per origin airport."""
+    return approx.approx_distinct_destinations(flights(spark, tables_dir))
+
+
+def approx_route_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile arrival delay per directed route."""
+    return approx.approx_route_delay_quantiles(flights(spark, tables_dir))
