@@ -166,13 +166,3 @@ def encode_line(df_cols: dict[str, Column] | None = None) -> Column:
         two_decimals(pick("cancelled")),
     ]
     return F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields])
-
-
-def null_last_key(value: Column | str) -> Column:
-    """Sort key placing NULL after every number inside a struct comparison."""
-    return _col(value).isNull()
-
-
-def null_first_key(value: Column | str) -> Column:
-    """Sort key placing NULL before every number inside a struct comparison."""
-    return _col(value).isNotNull()
