@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import exact_dedup, quality
+from tarmac.llm import exact_dedup, near_dedup, quality
 from tarmac.plans.common import read_table
 
 
@@ -23,3 +23,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of every document and whether it reads like text."""
     documents = read_table(spark, tables_dir, "documents")
     return quality.judge_documents(documents, quality.learn(documents, read_table(spark, tables_dir, "labels")))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the smallest document reachable over links of four-fifths shared four-word runs."""
+    found = near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), words=4, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
