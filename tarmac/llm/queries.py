@@ -6,10 +6,10 @@ digests, which are small enough to compare between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import exact_dedup, near_dedup, quality
+from tarmac.llm import exact_dedup, near_dedup, packing, quality, secret_scan
 from tarmac.plans.common import read_table
 
 
@@ -29,3 +29,27 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the smallest document reachable over links of four-fifths shared four-word runs."""
     found = near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), words=4, percent=80)
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def spelled(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds credentials, with counts and a digest for the general kinds."""
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
+    of_kind = lambda *kinds: F.filter("spans", lambda s: s.kind.isin(*kinds))
+    general = [rule.kind for rule in secret_scan.GENERAL_RULES]
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in general),
+        F.sha2(spelled(of_kind(*general)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequences that all documents are cut into, with a checksum of each one's tokens."""
+    packed = packing.pack_documents(read_table(spark, tables_dir, "documents"))
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
