@@ -38,7 +38,9 @@ from tarmac.llm.words import slices, split_words, window_hashes, word_hashes
 CHUNKS = 8
 CHUNK_NUMBERS = 4
 NUMBERS = CHUNKS * CHUNK_NUMBERS
-_SEEDS = np.random.default_rng(7).integers(1, 2**63, (NUMBERS, 2), np.int64).astype(np.uint64) | np.uint64(1)
+#: One-bit minima in the sketch that rules out pairs before their full sets are compared.
+SKETCH_BITS = 2048
+_SEEDS, _SKETCH_SEEDS = (np.random.default_rng(seed).integers(1, 2**63, (count, 2), np.int64).astype(np.uint64) | np.uint64(1) for seed, count in ((7, NUMBERS), (8, SKETCH_BITS)))
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,10 +81,9 @@ def _signatures(texts: pa.Array, size: int) -> pa.Array:
         if full.any():
             for k, (mask, factor) in enumerate(_SEEDS):
                 numbers[full, k] = np.minimum.reduceat((sets ^ mask) * factor, starts[:-1][full]) & np.uint64(0xFFFF)
-        digests = np.fromiter((xxhash.xxh3_64_intdigest(sets[a:b].tobytes()) for a, b in zip(starts[:-1], starts[1:], strict=True)), np.uint64, len(part))
         parts.append(
             pa.StructArray.from_arrays(
-                [pa.array(n), pa.array(digests.view(np.int64)), pa.FixedSizeListArray.from_arrays(numbers.ravel(), NUMBERS).cast(pa.list_(pa.int64()))],
+                [pa.array(n), pa.array(_set_hashes(sets, starts)), pa.FixedSizeListArray.from_arrays(numbers.ravel(), NUMBERS).cast(pa.list_(pa.int64()))],
                 ["n_shingles", "node", "signature"],
             )
         )
@@ -92,12 +93,36 @@ def _signatures(texts: pa.Array, size: int) -> pa.Array:
 _SIGNATURE = pa.struct([("n_shingles", pa.int64()), ("node", pa.int64()), ("signature", pa.list_(pa.int64()))])
 
 
-def _sets(texts: pa.Array, size: int) -> pa.Array:
+def _full_sets(texts: pa.Array, size: int) -> pa.Array:
+    """For each text: the hash of its set, a sketch of ``SKETCH_BITS`` bits, and the set."""
     parts = []
     for part in slices(texts):
         sets, starts = shingle_sets(part, size)
-        parts.append(pa.ListArray.from_arrays(starts.astype(np.int32), sets.view(np.int64)))
-    return pa.chunked_array(parts, pa.list_(pa.int64())).combine_chunks() if parts else pa.array([], pa.list_(pa.int64()))
+        full = np.diff(starts) > 0
+        bits = np.zeros((len(part), SKETCH_BITS), bool)
+        if full.any():
+            for k, (mask, factor) in enumerate(_SKETCH_SEEDS):
+                bits[full, k] = np.minimum.reduceat((sets ^ mask) * factor, starts[:-1][full]) >> np.uint64(20) & np.uint64(1)
+        sketches = np.packbits(bits, axis=1).view(np.int64)
+        parts.append(
+            pa.StructArray.from_arrays(
+                [
+                    pa.array(_set_hashes(sets, starts)),
+                    pa.FixedSizeListArray.from_arrays(sketches.ravel(), SKETCH_BITS // 64).cast(pa.list_(pa.int64())),
+                    pa.ListArray.from_arrays(starts.astype(np.int32), sets.view(np.int64)),
+                ],
+                ["node", "sketch", "shingles"],
+            )
+        )
+    return pa.chunked_array(parts, _FULL).combine_chunks() if parts else pa.array([], _FULL)
+
+
+_FULL = pa.struct([("node", pa.int64()), ("sketch", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int64()))])
+
+
+def _set_hashes(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    hashes = (xxhash.xxh3_64_intdigest(sets[a:b].tobytes()) for a, b in zip(starts[:-1], starts[1:], strict=True))
+    return np.fromiter(hashes, np.uint64, len(starts) - 1).view(np.int64)
 
 
 def _keys(signature: Column) -> Column:
@@ -126,40 +151,79 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         documents.select("doc_id", text_hash.alias("text_hash"), signed(whole_text("text")).alias("set")).select("doc_id", "text_hash", "set.*"),
         "signatures",
     )
-    nodes = marked.where("n_shingles > 0").groupBy("node").agg(*(F.first(c).alias(c) for c in ("text_hash", "n_shingles", "signature")))
+    nodes = marked.where("n_shingles > 0").groupBy("node").agg(F.first("text_hash").alias("text_hash"), F.first("signature").alias("signature"))
     nodes = stored(nodes, "nodes")
-    keys = stored(nodes.select("node", F.explode(_keys(F.col("signature"))).alias("key")), "keys")
-    busy = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last").select("key", "hub")
-    keys = stored(keys.join(busy, "key"), "keys")
-    links = _confirm(documents, nodes, keys.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")), words, percent)
+    keys = nodes.select("node", F.explode(_keys(F.col("signature"))).alias("key"))
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
+    keys = stored(keys.join(shared, "key"), "keys")
+    sets = _sets_of(documents, nodes.join(keys.select("node").distinct(), "node").select("text_hash"), words)
+    links = _confirm(_to_hubs(keys), sets, percent)
     groups = components(links)
-    grouped = keys.join(groups, "node", "left").select("key", "hub", "node", F.coalesce("root", "node").alias("root"))
-    split = grouped.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("key")
-    open_keys = stored(grouped.join(split, "key").where("node != hub"), "open_keys")
-    left, right = open_keys.select("key", F.col("node").alias("a"), F.col("root").alias("root_a")), open_keys.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    across = left.join(right, "key").where("a < b and root_a != root_b").select("a", "b")
-    more = _confirm(documents, nodes, across, words, percent)
+    more = _confirm(_across_groups(keys, groups, nodes, sets, percent), sets, percent)
     if not more.isEmpty():
         groups = components(links.union(more))
     return _members(marked, groups)
 
 
-def _confirm(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def _to_hubs(keys: DataFrame) -> DataFrame:
+    """Pairs of each node with the hub of each of its keys.
+
+    The hub is the node that shares most with others over all its keys: among
+    edited copies of one text, the text itself or the copy nearest to it.
+    """
+    central = keys.groupBy("node").agg(F.sum("nodes").alias("shares"))
+    ranked = keys.select("key", "node").join(central, "node")
+    hubs = ranked.groupBy("key").agg(F.max(F.struct("shares", "node")).alias("hub")).select("key", F.col("hub.node").alias("hub"))
+    return keys.join(hubs, "key").where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+
+
+def _sets_of(documents: DataFrame, text_hashes: DataFrame, words: int) -> DataFrame:
+    """node, n, sketch and shingles of the texts with these hashes (and of a few others)."""
+    full = F.arrow_udf(lambda texts: _full_sets(texts, words), "struct<node: bigint, sketch: array<bigint>, shingles: array<bigint>>")
+    texts = documents.select(whole_text("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    texts = texts.where(member_filter(text_hashes)("text_hash")).dropDuplicates(["text_hash"])
+    sets = texts.select(full("text").alias("set")).select("set.*")
+    return stored(sets.select("node", F.size("shingles").alias("n"), "sketch", "shingles"), "sets")
+
+
+def _may_link(percent: int) -> Column:
+    """Whether the sizes and sketches of sides a and b leave room for a link.
+
+    Sets that overlap by J differ in each bit with chance (1 - J) / 2. The bound
+    is five standard deviations above that, which a pair at the threshold passes
+    but for one in a million.
+    """
+    chance = (1 - percent / 100) / 2
+    bound = lambda bits: bits * chance + 5 * (bits * chance * (1 - chance)) ** 0.5
+    differ = [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)]
+    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    return sizes & (sum(differ[:8], F.lit(0)) <= bound(8 * 64)) & (sum(differ, F.lit(0)) <= bound(SKETCH_BITS))
+
+
+def _side(df: DataFrame, side: str, *columns: str) -> DataFrame:
+    return df.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns))
+
+
+def _across_groups(keys: DataFrame, groups: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes that share a key but not yet a group, and may be linked; each pair once, under its least key."""
+    grouped = keys.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    split = grouped.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("key")
+    rows = grouped.join(split, "key").join(sets.select("node", "n", "sketch"), "node").join(nodes.select("node", _keys(F.col("signature")).alias("all")), "node")
+    rows = stored(rows, "open_keys")
+    a, b = (_side(rows, side, "key", "root", "n", "sketch", "all") for side in "ab")
+    apart = (F.col("key_a") == F.col("key_b")) & (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
+    once = F.array_min(F.array_intersect("all_a", "all_b")) == F.col("key_a")
+    return a.join(b, apart & _may_link(percent) & once).select("a", "b")
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) whose full sets overlap enough."""
-    sizes = nodes.select("node", "text_hash", "n_shingles")
-    a = sizes.select(F.col("node").alias("a"), F.col("text_hash").alias("text_a"), F.col("n_shingles").alias("n_a"))
-    b = sizes.select(F.col("node").alias("b"), F.col("text_hash").alias("text_b"), F.col("n_shingles").alias("n_b"))
-    close = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    pairs = stored(pairs.distinct().join(a, "a").join(b, "b").where(close), "pairs")
-    wanted = pairs.select(F.col("text_a").alias("text_hash")).union(pairs.select("text_b")).distinct()
-    of_text = F.arrow_udf(lambda texts: _sets(texts, words), "array<bigint>")
-    texts = documents.select(whole_text("text").alias("text")).withColumn("text_hash", F.xxhash64("text")).where(member_filter(wanted)("text_hash"))
-    sets = stored(texts.dropDuplicates(["text_hash"]).select("text_hash", of_text("text").alias("shingles")), "sets")
-    both = (
-        pairs.join(sets.select(F.col("text_hash").alias("text_b"), F.col("shingles").alias("set_b")), "text_b")
-        .join(sets.select(F.col("text_hash").alias("text_a"), F.col("shingles").alias("set_a")), "text_a")
-        .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("set_a", "set_b")).cast("bigint").alias("common"))
-    )
+    light = sets.select("node", "n", "sketch")
+    pairs = pairs.distinct().join(_side(light, "a", "n", "sketch"), "a").join(_side(light, "b", "n", "sketch"), "b").where(_may_link(percent))
+    pairs = stored(pairs.select("a", "b", "n_a", "n_b"), "pairs")
+    needed = sets.select("node", "shingles").where(member_filter(pairs.select("a").union(pairs.select("b")))("node"))
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    both = pairs.join(_side(needed, "b", "shingles"), "b").join(_side(needed, "a", "shingles"), "a").select("a", "b", "n_a", "n_b", common.alias("common"))
     return stored(both.where(F.col("common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("common")) * percent).select("a", "b"), "links")
 
 
