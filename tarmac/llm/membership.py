@@ -13,17 +13,23 @@ from pyspark.sql import functions as F
 BITS = 1 << 24
 
 
+def member_bits(keys: DataFrame) -> np.ndarray:
+    """One bit for each hash slot that ``keys``, one column of 64-bit hashes, has; 32 slots in a number."""
+    slot = F.pmod(F.col(keys.columns[0]), F.lit(BITS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 32).cast("int"))
+    found = keys.groupBy((slot / 32).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table = np.zeros(BITS // 32, np.uint32)
+    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
+    return table
+
+
 def member_filter(keys: DataFrame) -> Callable[[str], Column]:
     """A test for a column of 64-bit hashes: true for every hash in ``keys``, and for a few others.
 
-    One bit per hash slot. The filter has a fixed size, so it may be sent to
-    every task; with very many keys it only passes more rows.
+    The filter has a fixed size, so it may be sent to every task; with very many
+    keys it only passes more rows.
     """
-    slot = F.pmod(F.col(keys.columns[0]), F.lit(BITS))
-    words = keys.groupBy((slot / 32).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 32).cast("int"))).alias("bits"))
-    found = words.toPandas()
-    table = np.zeros(BITS // 32, np.uint32)
-    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
+    table = member_bits(keys)
 
     def test(hashes: pa.Array) -> pa.Array:
         slots = hashes.to_numpy(zero_copy_only=False) & (BITS - 1)
