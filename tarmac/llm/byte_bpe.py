@@ -140,15 +140,17 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def encode_texts(texts: pa.Array, ranks: str, pattern: str = PATTERN) -> pa.Array:
+    """Ids of each text as little-endian unsigned 32-bit integers; none for null or empty text."""
+    split = regex.compile(pattern)
+    return pa.array([ids for part in slices(texts) for ids in vocabulary(ranks).encode(part.to_pylist(), split)], pa.binary())
+
+
 def encode_documents(documents: DataFrame, ranks: str | None = None, pattern: str = PATTERN) -> DataFrame:
     """One row per document: doc_id and ``ids``, little-endian unsigned 32-bit integers; none for null or empty text."""
     path = ranks or default_ranks()
-
-    def encode(texts: pa.Array) -> pa.Array:
-        split = regex.compile(pattern)
-        return pa.array([ids for part in slices(texts) for ids in vocabulary(path).encode(part.to_pylist(), split)], pa.binary())
-
-    return documents.select("doc_id", F.arrow_udf(encode, "binary")(whole_text("text")).alias("ids"))
+    encode = F.arrow_udf(lambda texts: encode_texts(texts, path, pattern), "binary")
+    return documents.select("doc_id", encode(whole_text("text")).alias("ids"))
 
 
 def decode_documents(encoded: DataFrame, ranks: str | None = None) -> DataFrame:

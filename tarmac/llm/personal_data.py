@@ -12,6 +12,7 @@ that value, to be removed or made general with it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ from tarmac.llm.words import slices, split_words
 KINDS = ("email", "ip", "card", "phone")
 #: Characters on either side of a value in which words can give it away.
 NEAR = 80
+#: Terms that a task counts before it hands the counts on.
+MOST_COUNTS = 1_000_000
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*#"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -111,21 +114,30 @@ def _find(texts: pa.Array) -> pa.Array:
     return pa.array(rows, _FOUND)
 
 
-def _terms_of(texts: pa.Array, table: np.ndarray) -> pa.Array:
-    """For each text the distinct terms that the filter ``table`` lets through."""
-    rows: list = []
-    for part in slices(texts):
-        words = split_words(part)
-        terms = pc.utf8_trim(words.distinct, characters=PUNCTUATION).to_pylist()
-        hashes = np.fromiter((_hash(t.lower()) for t in terms), np.int64, len(terms))
-        slots = hashes & (BITS - 1)
-        wanted = (table[slots >> 5] >> (slots & 31).astype(np.uint32)) & 1 == 1
-        at = np.flatnonzero(wanted[words.codes])
-        found: list[set] = [set() for _ in range(len(part))]
-        for owner, term in zip(np.searchsorted(words.starts, at, side="right") - 1, hashes[words.codes[at]].tolist(), strict=True):
-            found[owner].add(term)
-        rows += [list(x) for x in found]
-    return pa.array(rows, pa.list_(pa.int64()))
+def _count_terms(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How many texts hold each term that the filter ``table`` lets through, added up over many texts at a time."""
+    counts: Counter = Counter()
+    for batch in batches:
+        for part in slices(batch["text"]):
+            words = split_words(part)
+            terms = pc.utf8_trim(words.distinct, characters=PUNCTUATION).to_pylist()
+            hashes = np.fromiter((_hash(t.lower()) for t in terms), np.int64, len(terms))
+            slots = hashes & (BITS - 1)
+            wanted = (table[slots >> 5] >> (slots & 31).astype(np.uint32)) & 1 == 1
+            at = np.flatnonzero(wanted[words.codes])
+            distinct, number = np.unique(hashes[words.codes[at]], return_inverse=True)
+            owners = np.searchsorted(words.starts, at, side="right") - 1
+            once = np.unique(owners * max(1, len(distinct)) + number)
+            texts = np.bincount(once % max(1, len(distinct)), minlength=len(distinct))
+            counts.update(dict(zip(distinct.tolist(), texts.tolist(), strict=True)))
+        if len(counts) > MOST_COUNTS:
+            yield _counted(counts)
+            counts.clear()
+    yield _counted(counts)
+
+
+def _counted(counts: Counter) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(list(x), pa.int64()) for x in (counts.keys(), counts.values())], ["term", "texts"])
 
 
 def find_personal_data(documents: DataFrame, disclosed: float = 0.9, contexts: int = 3) -> DataFrame:
@@ -144,8 +156,8 @@ def find_personal_data(documents: DataFrame, disclosed: float = 0.9, contexts: i
     joint = once.groupBy("value", "term").agg(F.count(F.lit(1)).alias("contexts"), F.sum("rows").alias("both")).where(F.col("contexts") >= contexts)
     joint = stored(joint, "near_terms")
     table = member_bits(joint.select("term"))
-    with_term = documents.select(F.explode(F.arrow_udf(lambda texts: _terms_of(texts, table), "array<bigint>")(whole_text("text"))).alias("term"))
-    with_term = with_term.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    with_term = documents.select(whole_text("text").alias("text")).mapInArrow(lambda batches: _count_terms(batches, table), "term bigint, texts bigint")
+    with_term = with_term.groupBy("term").agg(F.sum("texts").alias("with_term"))
     with_value = near.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
     total = found.count()
     information = F.log2(F.lit(float(total)) / F.col("with_value"))
