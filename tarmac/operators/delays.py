@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import operated, padded_time, whole_minutes
-from tarmac.operators.ranking import broadcast_if_small, ranked, top_per_group
+from tarmac.operators.ranking import ranked, top_per_group
 
 
 def mean_of(measure: str, missing: str = "skip") -> Column:
@@ -97,7 +97,7 @@ def requested_routes(requests: DataFrame) -> DataFrame:
 
 
 def _from_requested_airports(f: DataFrame, airports: DataFrame) -> DataFrame:
-    wanted = broadcast_if_small(requested_airports(airports))
+    wanted = requested_airports(airports)
     return f.join(wanted, f["origin"] == wanted["airport"], "left_semi")
 
 
@@ -119,7 +119,7 @@ def top_destinations_by_airport(f: DataFrame, airports: DataFrame, k: int = 10)
 
 def top_carriers_by_route(f: DataFrame, routes: DataFrame, k: int = 10) -> DataFrame:
     """Per requested directed route, up to k carriers by lowest mean arrival delay on it."""
-    wanted = broadcast_if_small(requested_routes(routes))
+    wanted = requested_routes(routes)
     f = f.join(
         wanted,
         (f["origin"] == wanted["origin"]) & (f["dest"] == wanted["destination"]),

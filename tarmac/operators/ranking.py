@@ -34,14 +34,3 @@ def top_per_group(
     w = Window.partitionBy(*by).orderBy(*order)
     out = df.withColumn(rank_col, F.row_number().over(w))
     return out.where(F.col(rank_col) <= k) if k is not None else out
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Request tables are usually a handful of keys, but nothing stops a caller
-    from passing millions; above the bound the join falls back to a shuffle
-    join chosen by the planner.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

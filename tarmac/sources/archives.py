@@ -134,7 +134,7 @@ def spread_archives(archives: DataFrame) -> DataFrame:
 
 def _field_count(line: Column) -> Column:
     """Number of comma-separated fields, counting commas outside double-quoted text only."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)
 
 
