@@ -4,6 +4,7 @@ from tarmac.functions.columns import (
     NOON,
     date_from_parts,
     encode_line,
+    exact_decimals,
     flight_label,
     is_afternoon,
     is_morning,
@@ -11,12 +12,10 @@ from tarmac.functions.columns import (
     is_whole_number,
     leg_delay,
     operated,
-    optional_number,
     optional_time,
     padded_time,
     route_label,
     to_number,
-    to_whole_number,
     two_decimals,
     whole_minutes,
 )
@@ -25,6 +24,7 @@ __all__ = [
     "NOON",
     "date_from_parts",
     "encode_line",
+    "exact_decimals",
     "flight_label",
     "is_afternoon",
     "is_morning",
@@ -32,12 +32,10 @@ __all__ = [
     "is_whole_number",
     "leg_delay",
     "operated",
-    "optional_number",
     "optional_time",
     "padded_time",
     "route_label",
     "to_number",
-    "to_whole_number",
     "two_decimals",
     "whole_minutes",
 ]

@@ -102,22 +102,11 @@ def is_whole_number(text: Column | str) -> Column:
     )
 
 
-def to_whole_number(text: Column | str) -> Column:
-    """Text such as ``0.00`` or `` 12 `` to an integer; NULL unless whole."""
-    return F.when(is_whole_number(text), to_number(text).cast("int"))
-
-
 def is_blank(text: Column | str) -> Column:
     """Empty or white-space-only text."""
     return F.trim(_col(text)) == F.lit("")
 
 
-def optional_number(text: Column | str) -> Column:
-    """Delay field: blank gives NULL, a number its value."""
-    t = _col(text)
-    return F.when(~is_blank(t), to_number(t))
-
-
 def optional_time(text: Column | str) -> Column:
     """Time field: blank gives NULL, one to four digits are padded, other text kept."""
     t = _col(text)
@@ -139,6 +128,13 @@ def two_decimals(x: Column | str) -> Column:
     return F.when(v.isNotNull(), F.format_string("%.2f", v))
 
 
+def exact_decimals(x: Column | str) -> Column:
+    """Number with two decimals, or with as many as its value needs."""
+    v = _col(x).cast("double")
+    short = two_decimals(v)
+    return F.when(short.cast("double") == v, short).otherwise(v.cast("string"))
+
+
 def encode_line(df_cols: dict[str, Column] | None = None) -> Column:
     """Thirteen-field comma-separated flight line of a typed flight.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import operated, padded_time, whole_minutes
@@ -163,3 +163,60 @@ def hourly_departure_delay(f: DataFrame) -> DataFrame:
     valid = t.rlike(r"^[0-9]{4}$") & (hour <= 23) & (minute <= 59)
     timed = f.where(operated()).select(F.when(valid, hour).alias("hour"), "dep_delay").where(F.col("hour").isNotNull())
     return timed.groupBy("hour").agg(F.count(F.lit(1)).alias("flights"), F.avg("dep_delay").alias("mean_delay"))
+
+
+def late_arrival_share(f: DataFrame, minutes: float = 15) -> DataFrame:
+    """Share of flights arriving ``minutes`` or more late, per carrier and month of the flight date.
+
+    A flight of unknown arrival delay counts in ``flights`` only.
+    """
+    counts = (
+        f.where(operated())
+        .groupBy("carrier", F.year("flight_date").alias("year"), F.month("flight_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.count("arr_delay").alias("known"),
+            F.count_if(F.col("arr_delay") >= minutes).alias("late"),
+        )
+    )
+    return counts.withColumn("late_share", F.when(F.col("known") > 0, F.col("late") / F.col("known")))
+
+
+def carrier_route_punctuality_trend(f: DataFrame) -> DataFrame:
+    """Mean arrival delay per carrier, route and year, and its change from the year before.
+
+    The change is NULL unless both years have a known mean; a year without
+    flights is not bridged.
+    """
+    route = ["carrier", "origin", "destination"]
+    means = (
+        f.where(operated())
+        .groupBy("carrier", "origin", F.col("dest").alias("destination"), F.year("flight_date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("flights"), F.avg("arr_delay").alias("mean_delay"))
+    )
+    by_year = Window.partitionBy(*route).orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year") - 1
+    change = F.when(follows, F.col("mean_delay") - F.lag("mean_delay").over(by_year))
+    return means.withColumn("change", change)
+
+
+def airport_excess_delay(f: DataFrame, days: int = 28) -> DataFrame:
+    """Mean departure delay per airport and date against the airport's level of the ``days`` before.
+
+    Each flight of the earlier dates weighs the same; the date itself is left
+    out. Flights are reduced to one row per airport and date before the window.
+    """
+    daily = (
+        f.where(operated())
+        .groupBy(F.col("origin").alias("airport"), "flight_date")
+        .agg(F.count(F.lit(1)).alias("flights"), F.count("dep_delay").alias("known"), F.sum("dep_delay").alias("delay"))
+    )
+    before = Window.partitionBy("airport").orderBy(F.unix_date("flight_date")).rangeBetween(-days, -1)
+    usual = F.sum("delay").over(before) / F.nullif(F.sum("known").over(before), F.lit(0))
+    return daily.select(
+        "airport",
+        "flight_date",
+        "flights",
+        (F.col("delay") / F.nullif(F.col("known"), F.lit(0))).alias("mean_delay"),
+        usual.alias("usual_delay"),
+    ).withColumn("excess", F.col("mean_delay") - F.col("usual_delay"))

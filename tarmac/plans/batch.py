@@ -348,3 +348,52 @@ def approx_distinct_destinations_job(spark: SparkSession, tables_dir: str) -> Da
 def approx_route_delay_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile arrival delay per directed route."""
     return approx.approx_route_delay_quantiles(flights(spark, tables_dir))
+
+
+LATE_ARRIVAL_SHARE_SQL = """
+SELECT carrier, CAST(year(flight_date) AS INTEGER) AS year, CAST(month(flight_date) AS INTEGER) AS month,
+       count(*) AS flights, count(arr_delay) AS known, count(*) FILTER (arr_delay >= 15) AS late,
+       count(*) FILTER (arr_delay >= 15) / nullif(count(arr_delay), 0) AS late_share
+FROM flights WHERE cancelled = 0 GROUP BY ALL
+"""
+
+
+def late_arrival_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of operated flights arriving 15 or more minutes late, per carrier and month."""
+    return delays.late_arrival_share(flights(spark, tables_dir))
+
+
+CARRIER_ROUTE_PUNCTUALITY_TREND_SQL = """
+WITH y AS (
+  SELECT carrier, origin, dest AS destination, CAST(year(flight_date) AS INTEGER) AS year,
+         count(*) AS flights, avg(arr_delay) AS mean_delay
+  FROM flights WHERE cancelled = 0 GROUP BY ALL)
+SELECT y.*, y.mean_delay - b.mean_delay AS change
+FROM y LEFT JOIN y AS b ON b.carrier IS NOT DISTINCT FROM y.carrier AND b.origin IS NOT DISTINCT FROM y.origin
+  AND b.destination IS NOT DISTINCT FROM y.destination AND b.year = y.year - 1
+"""
+
+
+def carrier_route_punctuality_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean arrival delay per carrier, route and year, and its change from the year before."""
+    return delays.carrier_route_punctuality_trend(flights(spark, tables_dir))
+
+
+AIRPORT_EXCESS_DELAY_SQL = """
+WITH d AS (
+  SELECT origin AS airport, flight_date, count(*) AS flights, count(dep_delay) AS known, sum(dep_delay) AS delay
+  FROM flights WHERE cancelled = 0 GROUP BY ALL),
+u AS (
+  SELECT d.airport, d.flight_date, sum(b.delay) / nullif(sum(b.known), 0) AS usual_delay
+  FROM d JOIN d AS b ON b.airport IS NOT DISTINCT FROM d.airport
+    AND b.flight_date BETWEEN d.flight_date - 28 AND d.flight_date - 1
+  GROUP BY ALL)
+SELECT d.airport, d.flight_date, flights, delay / nullif(known, 0) AS mean_delay, usual_delay,
+       delay / nullif(known, 0) - usual_delay AS excess
+FROM d LEFT JOIN u ON u.airport IS NOT DISTINCT FROM d.airport AND u.flight_date = d.flight_date
+"""
+
+
+def airport_excess_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean departure delay per airport and date against the four weeks before."""
+    return delays.airport_excess_delay(flights(spark, tables_dir))

@@ -35,8 +35,7 @@ def ingest_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly archives found, with their declared month and record counts."""
-    expanded = arc.expand_archives(arc.spread_archives(read_table(spark, tables_dir, "archives")))
-    return arc.manifest(expanded, arc.parse_records(expanded))
+    return arc.manifest(arc.read_archives(read_table(spark, tables_dir, "archives")))
 
 
 # Number pattern of a flight line field (surrounding spaces allowed).

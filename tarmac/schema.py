@@ -8,15 +8,12 @@ folder name.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BinaryType,
     DateType,
     DoubleType,
     IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
-    TimestampType,
 )
 
 # The thirteen fields of a flight line, in line order.
@@ -87,21 +84,3 @@ LINE_SCHEMA = StructType(
         StructField("value", StringType()),
     ]
 )
-
-# A binary file listing, as spark.read.format("binaryFile") returns it.
-ARCHIVE_SCHEMA = StructType(
-    [
-        StructField("path", StringType()),
-        StructField("modification_time", TimestampType()),
-        StructField("length", LongType()),
-        StructField("content", BinaryType()),
-    ]
-)
-
-# Raw archive records as strings, the ingest output before typing.
-RAW_FLIGHT_SCHEMA = StructType(
-    [StructField(name, StringType()) for name in LINE_FIELDS] + [StructField("flight_date", DateType())]
-)
-
-# Serving-table schemas of the published results.
-ITINERARY_COLUMNS = ["route", "depdate", "flight_xy", "flight_yz", "total_delay"]

@@ -7,26 +7,30 @@ flight date of every good record and writes them as daily folders of flight
 lines; unreadable archives and bad records go to a rejects table with a
 reason.
 
-The only Python step is unzipping: a zip cannot be split and Spark has no
-zip codec, so ``mapInPandas`` opens each archive and yields its lines in
-bounded chunks. Quote-aware field splitting, validation, projection and the
-partitioned write are Spark expressions and writers.
+The only Python step reads the archives: a zip cannot be split and Spark has
+no zip codec, so ``mapInPandas`` opens each archive and yields the kept fields
+of its records in bounded chunks. A quoted field may be of any length and hold
+line breaks. Validation, counting and the partitioned write are Spark's.
 """
 
 from __future__ import annotations
 
+import csv
 import io
+import itertools
+import operator
 import posixpath
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.schema import LINE_FIELDS
-from tarmac.sources.tables import DATE_PARTITION, write_lines_by_date
+from tarmac.sources.tables import CSV_READ, DATE_PARTITION, write_by_date
+from tarmac.workspace import new_run_dir, remove_own_path
 
 # Positions of the kept fields in a raw record, in flight-line order:
 # Year, Month, DayofMonth, DayOfWeek, UniqueCarrier, FlightNum, Origin, Dest,
@@ -41,10 +45,13 @@ REASON_CORRUPT = "corrupt_archive"
 REASON_SHORT = "short_record"
 REASON_BAD_DATE = "bad_date"
 
-STATUS_OK = "ok"
-
-# One row per archive (record_no NULL, status set) and one per data record.
-EXPANDED_SCHEMA = "path string, record_no long, line string, status string, bytes long"
+# One row per archive (record_no NULL, readable and bytes set) and one per data record.
+RECORD_COLUMNS = ["path", "record_no", "readable", "bytes", "n_fields", *LINE_FIELDS, "raw_date"]
+RECORD_SCHEMA = (
+    "path string, record_no long, readable boolean, bytes long, n_fields int, "
+    + ", ".join(f"{name} string" for name in LINE_FIELDS)
+    + ", raw_date string"
+)
 
 _CHUNK_BYTES = 1 << 20
 
@@ -69,55 +76,53 @@ def _readable_member(content: bytes, member: str | None) -> zipfile.ZipFile | No
         return None
 
 
-def _archive_rows(path: str, content: bytes, length: int | None, chunk: int) -> Iterator[pd.DataFrame]:
+def _archive_rows(path: str, content: bytes, length: int | None, chunk: int) -> Iterator[list[tuple]]:
     member = member_name(path)
-    zf = _readable_member(content, member)
-    status = STATUS_OK if zf is not None else REASON_CORRUPT
-    yield pd.DataFrame(
-        {"path": [path], "record_no": [None], "line": [None], "status": [status], "bytes": [length]}
-    ).astype({"record_no": "Int64", "bytes": "Int64"})
-    if zf is None:
+    # A bad checksum shows only at the end, so the member is read through before any record counts.
+    archive = _readable_member(content, member)
+    nothing = (None,) * (len(LINE_FIELDS) + 1)
+    yield [(path, None, archive is not None, length, None, *nothing)]
+    if archive is None:
         return
-    nos: list[int] = []
-    lines: list[str] = []
-    with zf.open(member) as fh:
-        text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="")
-        for no, line in enumerate(text):
-            if no == 0:
-                continue  # the header line
-            nos.append(no)
-            lines.append(line.rstrip("\r\n"))
-            if len(lines) >= chunk:
-                yield _records(path, nos, lines)
-                nos, lines = [], []
-    if lines:
-        yield _records(path, nos, lines)
-
-
-def _records(path: str, nos: list[int], lines: list[str]) -> pd.DataFrame:
-    n = len(lines)
-    return pd.DataFrame(
-        {"path": [path] * n, "record_no": nos, "line": lines, "status": [None] * n, "bytes": [None] * n}
-    ).astype({"record_no": "Int64", "bytes": "Int64"})
-
-
-def expand_archives(archives: DataFrame, chunk: int = 10_000) -> DataFrame:
-    """Unzip each archive (``path, content`` and optionally ``length``) into status and record rows.
-
-    Output ``path, record_no, line, status, bytes``: one status row per archive
-    (``record_no`` NULL; status ``ok`` or ``corrupt_archive``; ``bytes`` its
-    length) and one row per data record of a readable archive (header
-    excluded; ``record_no`` from 1). At most ``chunk`` lines are held per batch.
+    kept = operator.itemgetter(*KEPT_POSITIONS, DATE_POSITION)
+    with archive.open(member) as fh:
+        records = enumerate(csv.reader(io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="")))
+        next(records, None)  # the header line
+        while part := list(itertools.islice(records, chunk)):
+            yield [
+                (path, no, None, None, len(r), *(kept(r) if len(r) >= MIN_FIELDS else nothing)) for no, r in part
+            ]
+
+
+def read_archives(archives: DataFrame, chunk: int = 10_000) -> DataFrame:
+    """Read each archive (``path, content`` and optionally ``length``) into archive and record rows.
+
+    One row per archive (``record_no`` NULL) says whether it is ``readable``
+    and its length in ``bytes``. One row per data record of a readable archive
+    (header excluded, ``record_no`` from 1) has the number of its fields, the
+    thirteen kept fields as text, never trimmed, its ``flight_date`` and the
+    ``reason`` if it is rejected. At most ``chunk`` records are held at once.
     """
     has_length = "length" in archives.columns
     src = archives.select("path", "content", (F.col("length") if has_length else F.length("content")).alias("length"))
 
     def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
         for pdf in batches:
             for path, content, length in zip(pdf["path"], pdf["content"], pdf["length"]):
-                yield from _archive_rows(path, bytes(content), None if pd.isna(length) else int(length), chunk)
+                for rows in _archive_rows(path, content or b"", None if pd.isna(length) else int(length), chunk):
+                    frame = pd.DataFrame(rows, columns=RECORD_COLUMNS, dtype=object)
+                    yield frame.astype({"record_no": "Int64", "bytes": "Int64", "n_fields": "Int32", "readable": "boolean"})
 
-    return src.mapInPandas(unzip, EXPANDED_SCHEMA)
+    rows = spread_archives(src).mapInPandas(unzip, RECORD_SCHEMA)
+    raw_date = F.col("raw_date")
+    flight_date = F.when(raw_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(raw_date, "yyyy-MM-dd"))
+    reason = (
+        F.when(~F.col("readable"), F.lit(REASON_CORRUPT))
+        .when(F.col("n_fields") < MIN_FIELDS, F.lit(REASON_SHORT))
+        .when(F.col("record_no").isNotNull() & F.col("flight_date").isNull(), F.lit(REASON_BAD_DATE))
+    )
+    return rows.withColumn("flight_date", flight_date).withColumn("reason", reason).drop("raw_date")
 
 
 def spread_archives(archives: DataFrame) -> DataFrame:
@@ -132,82 +137,41 @@ def spread_archives(archives: DataFrame) -> DataFrame:
     return archives.repartition(n, "path")
 
 
-def _field_count(line: Column) -> Column:
-    """Number of comma-separated fields, counting commas outside double-quoted text only."""
-    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)
-
-
-def parse_records(expanded: DataFrame) -> DataFrame:
-    """Record rows with their kept fields, flight date and a rejection ``reason``.
-
-    Columns: ``path, record_no, reason`` plus the thirteen kept fields as text
-    (blank fields as empty strings, never trimmed) and ``flight_date``.
-    """
-    schema = ", ".join(f"c{i} string" for i in range(MIN_FIELDS))
-    options = {"sep": ",", "quote": '"', "escape": '"'}
-    records = expanded.where(F.col("record_no").isNotNull())
-    parsed = records.select(
-        "path",
-        "record_no",
-        _field_count(F.col("line")).alias("n_fields"),
-        F.from_csv(F.col("line"), schema, options).alias("r"),
-    )
-    raw_date = F.col(f"r.c{DATE_POSITION}")
-    flight_date = F.when(raw_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(raw_date, "yyyy-MM-dd"))
-    reason = F.when(F.col("n_fields") < MIN_FIELDS, F.lit(REASON_SHORT)).when(
-        flight_date.isNull(), F.lit(REASON_BAD_DATE)
-    )
-    judged = F.struct(
-        F.col("path"),
-        F.col("record_no"),
-        reason.alias("reason"),
-        *[F.coalesce(F.col(f"r.c{p}"), F.lit("")).alias(name) for p, name in zip(KEPT_POSITIONS, LINE_FIELDS)],
-        flight_date.alias("flight_date"),
-    )
-    # A one-element generator keeps filters on ``reason`` from being pushed
-    # down with the parse copied into them.
-    return parsed.select(F.inline(F.array(judged)))
-
-
-def good_records(parsed: DataFrame) -> DataFrame:
+def good_records(records: DataFrame) -> DataFrame:
     """Accepted records: thirteen text fields and ``flight_date``."""
-    return parsed.where(F.col("reason").isNull()).select(*LINE_FIELDS, "flight_date")
+    accepted = F.col("record_no").isNotNull() & F.col("reason").isNull()
+    return records.where(accepted).select(*LINE_FIELDS, "flight_date")
 
 
-def rejects(expanded: DataFrame, parsed: DataFrame) -> DataFrame:
+def rejects(records: DataFrame) -> DataFrame:
     """Rejected archives and records: ``path, record_no, reason``."""
-    bad_archives = expanded.where(F.col("status") == REASON_CORRUPT).select(
-        "path", F.col("record_no").cast("long").alias("record_no"), F.col("status").alias("reason")
-    )
-    bad_records = parsed.where(F.col("reason").isNotNull()).select("path", "record_no", "reason")
-    return bad_archives.unionByName(bad_records)
+    return records.where(F.col("reason").isNotNull()).select("path", "record_no", "reason")
 
 
-def manifest(expanded: DataFrame, parsed: DataFrame) -> DataFrame:
+def manifest(records: DataFrame) -> DataFrame:
     """One row per archive named ``..._<year>_<month>.zip``: readability and record counts."""
     name_pattern = r"_([0-9]+)_([1-9][0-9]*)\.zip$"
-    status = expanded.where(F.col("record_no").isNull()).select(
-        "path",
-        (F.col("status") == STATUS_OK).alias("readable"),
-        F.col("bytes"),
-    )
-    counts = parsed.groupBy("path").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
-    named = status.where(F.col("path").rlike(name_pattern))
-    out = named.join(counts, "path", "left")
-    return out.select(
-        "path",
-        F.regexp_extract("path", name_pattern, 1).cast("int").alias("year"),
-        F.regexp_extract("path", name_pattern, 2).cast("int").alias("month"),
-        "readable",
-        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-        F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
-        F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"),
-        F.col("bytes").alias("bytes"),
+    is_record = F.col("record_no").isNotNull()
+    return (
+        records.where(F.col("path").rlike(name_pattern))
+        .groupBy("path")
+        .agg(
+            F.bool_or("readable").alias("readable"),
+            F.count("record_no").alias("records"),
+            F.count_if(is_record & F.col("reason").isNull()).alias("accepted"),
+            F.count_if(is_record & F.col("reason").isNotNull()).alias("rejected"),
+            F.max("bytes").alias("bytes"),
+        )
+        .select(
+            "path",
+            F.regexp_extract("path", name_pattern, 1).cast("int").alias("year"),
+            F.regexp_extract("path", name_pattern, 2).cast("int").alias("month"),
+            "readable",
+            "records",
+            "accepted",
+            "rejected",
+            "bytes",
+        )
     )
 
 
@@ -227,24 +191,21 @@ def ingest_archives(archives: DataFrame, flights_root: str, rejects_root: str) -
     Both outputs are replaced for the dates (flight table) or wholly (rejects)
     they cover, so rerunning over the same archives duplicates nothing.
     """
-    # Spread archives over tasks; each one is unzipped once and its lines are
-    # kept (memory, then disk) for both outputs.
-    expanded = expand_archives(spread_archives(archives)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed = parse_records(expanded)
-        good = good_records(parsed)
-        lines = good.select(F.col("flight_date").alias(DATE_PARTITION), F.concat_ws(",", *LINE_FIELDS).alias("value"))
-        write_lines_by_date(lines, flights_root)
-        rejects(expanded, parsed).write.mode("overwrite").parquet(rejects_root)
-    finally:
-        expanded.unpersist()
+    # The records are stored once, so no archive is read again for the second output.
+    spark = archives.sparkSession
+    staged = new_run_dir(spark, "archive-records")
+    read_archives(archives).write.parquet(staged)
+    records = spark.read.parquet(staged)
+    good = good_records(records)
+    blank_as_null = {name: F.nullif(name, F.lit("")) for name in LINE_FIELDS}
+    write_by_date(good.withColumns(blank_as_null).withColumnRenamed("flight_date", DATE_PARTITION), flights_root)
+    rejects(records).write.mode("overwrite").parquet(rejects_root)
+    remove_own_path(spark, staged)
 
 
 def read_raw_daily_files(spark: SparkSession, root: str) -> DataFrame:
-    """Daily folders of flight lines as thirteen text fields plus ``flight_date``."""
-    text = spark.read.schema(f"value string, {DATE_PARTITION} date").text(root)
-    fields = F.split("value", ",", -1)
-    return text.select(
-        *[F.get(fields, i).alias(name) for i, name in enumerate(LINE_FIELDS)],
-        F.col(DATE_PARTITION).alias("flight_date"),
-    )
+    """Daily folders of flight lines as thirteen text fields plus ``flight_date``; blank fields are empty text."""
+    schema = ", ".join(f"{name} string" for name in LINE_FIELDS) + f", {DATE_PARTITION} date"
+    raw = spark.read.schema(schema).options(**CSV_READ).csv(root)
+    fields = [F.coalesce(name, F.lit("")).alias(name) for name in LINE_FIELDS]
+    return raw.select(*fields, F.col(DATE_PARTITION).alias("flight_date"))

@@ -1,10 +1,14 @@
 """The date-partitioned flight table as daily folders of flight lines.
 
-Layout: ``<root>/date=YYYY-MM-DD/part-*`` holding headerless flight lines;
-the flight date lives only in the folder name. Writing replaces only the
-dates being written (dynamic partition overwrite), so a rerun over the same
-input leaves the same folders. Reading always passes an explicit schema and
-filters on the date folder, so a date range prunes whole partitions.
+Layout: ``<root>/date=YYYY-MM-DD/part-*`` holding headerless comma-separated
+lines of thirteen fields; the flight date lives only in the folder name. A
+field is quoted only when it needs it, so a comma, a quote or a line break in
+a field comes back as it was. NULL is an empty field, empty text a quoted one.
+
+Writing replaces only the dates being written (dynamic partition overwrite),
+so a rerun over the same input leaves the same folders. Reading always passes
+an explicit schema and filters on the date folder, so a date range prunes
+whole partitions.
 """
 
 from __future__ import annotations
@@ -14,63 +18,50 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions import encode_line
-from tarmac.schema import DAILY_FILE_SCHEMA, FLIGHT_COLUMNS
+from tarmac.functions import exact_decimals, two_decimals
+from tarmac.schema import DAILY_FILE_SCHEMA, FLIGHT_COLUMNS, LINE_FIELDS
 
 DATE_PARTITION = "date"
 
+CSV_FORMAT = {"sep": ",", "header": "false", "quote": '"', "escape": '"', "lineSep": "\n"}
+# Outer spaces belong to a field. NULL is written as nothing and empty text as two quotes.
+CSV_WRITE = {**CSV_FORMAT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A NULL marker that no field holds keeps quoted empty text apart from an empty field.
+CSV_READ = {**CSV_FORMAT, "multiLine": "true", "nullValue": "\u0001"}
 
-def write_lines_by_date(
-    lines: DataFrame,
-    root: str,
-    rows_per_file: int = 2_000_000,
-    tasks: int | None = None,
-) -> None:
-    """Write ``date, value`` rows as text folders ``date=YYYY-MM-DD``, replacing those dates.
-
-    Rows are hash-partitioned on (date, salt) over ``tasks`` writers (default:
-    the session's shuffle partitions). The salt is 0 for an ordinary date; a
-    date with more than ``rows_per_file`` rows is spread over several files
-    and tasks by a hash of the line, so one very busy date never lands in a
-    single task. The per-date row counts are one small aggregate (one row per
-    date) joined back by broadcast.
+
+def write_by_date(rows: DataFrame, root: str, files_per_date: int = 16) -> None:
+    """Write the thirteen fields of ``rows`` into folders ``date=YYYY-MM-DD``, replacing those dates.
+
+    Each date goes to one task for every input partition that holds it, up to
+    ``files_per_date``, so a small table gives one file a date and a very busy
+    date of a large one is spread over several tasks.
     """
-    spark = lines.sparkSession
-    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = lines.groupBy(DATE_PARTITION).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("_spread")
-    )
-    hot = spread.where(F.col("_spread") > 1)
-    salted = lines.join(F.broadcast(hot), DATE_PARTITION, "left").select(
-        DATE_PARTITION,
-        "value",
-        F.when(F.col("_spread").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64("value"), F.col("_spread")))
-        .alias("_salt"),
-    )
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        salted.repartition(n, DATE_PARTITION, "_salt")
-        .drop("_salt")
+        rows.select(*LINE_FIELDS, DATE_PARTITION, F.pmod(F.spark_partition_id(), F.lit(files_per_date)).alias("_part"))
+        .repartition(n, DATE_PARTITION, "_part")
+        .drop("_part")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .options(**CSV_WRITE)
         .partitionBy(DATE_PARTITION)
-        .text(root)
+        .csv(root)
     )
 
 
 def write_daily_files(f: DataFrame, root: str) -> None:
     """Write typed flights as daily folders of thirteen-field lines."""
-    write_lines_by_date(f.select(F.col("flight_date").alias(DATE_PARTITION), encode_line().alias("value")), root)
+    numbers = {name: exact_decimals(name) for name in ("dep_delay", "arr_delay")}
+    rows = f.withColumns({**numbers, "cancelled": two_decimals("cancelled")})
+    write_by_date(rows.withColumnRenamed("flight_date", DATE_PARTITION), root)
 
 
 def read_daily_files(spark: SparkSession, root: str) -> DataFrame:
     """Typed flights of a daily-folder table; ``flight_date`` comes from the folder name."""
-    raw = spark.read.schema(DAILY_FILE_SCHEMA).option("sep", ",").option("header", "false").csv(root)
-    return raw.select(
-        *[F.col(c) for c in FLIGHT_COLUMNS if c not in ("cancelled", "flight_date")],
-        F.col("cancelled").cast("int").alias("cancelled"),
-        F.col(DATE_PARTITION).alias("flight_date"),
-    ).select(*FLIGHT_COLUMNS)
+    raw = spark.read.schema(DAILY_FILE_SCHEMA).options(**CSV_READ).csv(root)
+    named = raw.withColumn("cancelled", F.col("cancelled").cast("int")).withColumnRenamed(DATE_PARTITION, "flight_date")
+    return named.select(*FLIGHT_COLUMNS)
 
 
 def flights_in_range(
@@ -80,13 +71,7 @@ def flights_in_range(
     end: datetime.date,
 ) -> DataFrame:
     """Flights dated from ``start`` to ``end`` inclusive, reading only those date folders."""
-    raw = spark.read.schema(DAILY_FILE_SCHEMA).option("sep", ",").csv(root)
-    raw = raw.where(F.col(DATE_PARTITION).between(F.lit(start), F.lit(end)))
-    return raw.select(
-        *[F.col(c) for c in FLIGHT_COLUMNS if c not in ("cancelled", "flight_date")],
-        F.col("cancelled").cast("int").alias("cancelled"),
-        F.col(DATE_PARTITION).alias("flight_date"),
-    ).select(*FLIGHT_COLUMNS)
+    return read_daily_files(spark, root).where(F.col("flight_date").between(F.lit(start), F.lit(end)))
 
 
 def register_flights(spark: SparkSession, name: str, root: str) -> DataFrame:
@@ -95,9 +80,10 @@ def register_flights(spark: SparkSession, name: str, root: str) -> DataFrame:
     Returns the registered table (flight-line columns plus ``date``).
     """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in DAILY_FILE_SCHEMA.fields)
+    options = ", ".join(f"{key} '{value}'" for key, value in CSV_READ.items())
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING csv OPTIONS (sep ',', header 'false') "
+        f"CREATE TABLE {name} ({columns}) USING csv OPTIONS ({options}) "
         f"PARTITIONED BY ({DATE_PARTITION}) LOCATION '{root}'"
     )
     spark.catalog.recoverPartitions(name)

@@ -26,6 +26,9 @@ CASES = [
     (batch.yearly_carrier_delay_job, batch.YEARLY_CARRIER_DELAY_SQL),
     (batch.carrier_cancellations_job, batch.CARRIER_CANCELLATIONS_SQL),
     (batch.hourly_departure_delay_job, batch.HOURLY_DEPARTURE_DELAY_SQL),
+    (batch.late_arrival_share_job, batch.LATE_ARRIVAL_SHARE_SQL),
+    (batch.carrier_route_punctuality_trend_job, batch.CARRIER_ROUTE_PUNCTUALITY_TREND_SQL),
+    (batch.airport_excess_delay_job, batch.AIRPORT_EXCESS_DELAY_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tarmac.plans import ingest
+from tarmac.schema import FLIGHT_SCHEMA
 from tarmac.sources import archives as arc
 from tarmac.sources import tables
 from tests.helpers import assert_same_rows, duck_rows
@@ -119,3 +120,66 @@ def test_range_scan_reads_only_partitions_in_range(spark, tables_dir, scratch):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*date", plan)
     assert_same_rows(got.collect(), duck_rows(tables_dir, ingest.FLIGHTS_IN_RANGE_SQL))
+
+
+# A made-up archive record: every field named by its position, but for those given.
+def _record(**fields: str) -> str:
+    values = {f"f{i}": f"f{i}" for i in range(44)} | {"f5": "2008-01-03"} | fields
+    return ",".join(values.values())
+
+
+def test_a_folder_of_archives_keeps_quoted_fields_whole(spark, scratch):
+    root = os.path.join(scratch, f"folder-{uuid.uuid4().hex}")
+    os.makedirs(f"{root}/2008")
+    long = "x" * 100_000
+    records = [
+        "a header",
+        _record(f6='"A,B"'),
+        _record(f6='"line\nbreak"'),
+        "too,short",
+        _record(f6='"say ""hi"""', f10="  7 "),
+        _record(f6=f'"{long}"', f10=""),
+        _record(f5="2008-13-01"),
+    ]
+    with zipfile.ZipFile(f"{root}/2008/On_Time_2008_1.zip", "w") as z:
+        z.writestr("On_Time_2008_1.csv", "\n".join(records))
+    with open(f"{root}/2008/On_Time_2008_2.zip", "wb") as fh:
+        fh.write(b"not a zip, on purpose")
+
+    arc.ingest_archives(arc.scan_archives(spark, root), f"{root}-out/flights", f"{root}-out/rejects")
+    got = arc.read_raw_daily_files(spark, f"{root}-out/flights").select("carrier", "flight_num", "cancelled", "flight_date")
+    day = datetime.date(2008, 1, 3)
+    assert_same_rows(
+        got.collect(),
+        [
+            ("A,B", "f10", "f41", day),
+            ("line\nbreak", "f10", "f41", day),
+            ('say "hi"', "  7 ", "f41", day),
+            (long, "", "f41", day),
+        ],
+    )
+    rejected = spark.read.parquet(f"{root}-out/rejects").collect()
+    found = [(os.path.basename(r.path), r.record_no, r.reason) for r in rejected]
+    assert_same_rows(
+        found,
+        [
+            ("On_Time_2008_1.zip", 3, "short_record"),
+            ("On_Time_2008_1.zip", 6, "bad_date"),
+            ("On_Time_2008_2.zip", None, "corrupt_archive"),
+        ],
+    )
+
+
+def test_daily_files_keep_every_value(spark, scratch):
+    root = os.path.join(scratch, f"exact-{uuid.uuid4().hex}")
+    day, other = datetime.date(2008, 1, 3), datetime.date(2008, 1, 4)
+    texts = ["A,B", '"', 'a "b" c', "back\\slash", "\\", "  outer  ", "", None, "line\nbreak", "\r", "#", "null", "é"]
+    rows = [(2008, 1, 3, 4, t, "1", "AAA", t, "0900", 5.125, t, -2.0, 0, day) for t in texts]
+    rows += [(None,) * 13 + (day,), (2008, 1, 4, 5, "CA", "1", "AAA", "BBB", None, 1e-9, None, 1e12, None, other)]
+    tables.write_daily_files(spark.createDataFrame(rows, FLIGHT_SCHEMA), root)
+    assert_same_rows(tables.read_daily_files(spark, root).collect(), rows)
+    assert_same_rows(tables.register_flights(spark, "exact_flights", root).select("carrier").collect(), [(r[4],) for r in rows])
+
+    again = [(2008, 1, 4, 5, "CB", *[None] * 8, other)]
+    tables.write_daily_files(spark.createDataFrame(again, FLIGHT_SCHEMA), root)
+    assert_same_rows(tables.read_daily_files(spark, root).collect(), rows[:-1] + again)
