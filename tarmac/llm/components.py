@@ -16,27 +16,22 @@ from tarmac.llm.frames import stored
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node of its component) for every node of ``links`` (``a``, ``b``) but the roots."""
-    edges = stored(_downward(links), "components")
-    before = None
-    while (now := _state(edges)) != before:
-        before = now
-        edges = stored(_to_least(_to_least(edges, larger=True), larger=False), "components")
+    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
+    while not _settled(edges):
+        edges = stored(_to_least(_to_least(edges, larger=True), larger=False).where("a != b").distinct(), "components")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    """Each link once, from its larger node ``a`` to its smaller node ``b``."""
-    return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
-
-def _state(edges: DataFrame) -> tuple:
-    """Equal for two sets of links only if they are the same, up to hash collisions."""
-    mixed = F.xxhash64("a", "b").cast("decimal(20,0)")
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(mixed)).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs below one node only, which hangs below none."""
+    ends = edges.select(F.col("a").alias("node"), F.col("b").alias("above")).union(edges.select("b", F.lit(None)))
+    nodes = ends.groupBy("node").agg(F.min("above").alias("least"), F.max("above").alias("most"), F.count(F.lit(1)).alias("links"), F.count("above").alias("up"))
+    loose = (F.col("least") != F.col("most")) | ((F.col("up") > 0) & (F.col("up") < F.col("links")))
+    return not nodes.agg(F.bool_or(loose)).first()[0]
 
 
 def _to_least(edges: DataFrame, larger: bool) -> DataFrame:
-    """Link the larger (or the smaller) neighbours of every node to the least node among it and them."""
+    """Link the larger (or the smaller) neighbours of every node to the least node among it and them, from larger ``a`` to smaller ``b``."""
     around = edges.select("a", "b")
     if larger:
         around = around.union(edges.select("b", "a"))
@@ -44,6 +39,4 @@ def _to_least(edges: DataFrame, larger: bool) -> DataFrame:
     least = least.select("node", F.least("node", "least").alias("least"))
     moved = around.where("b > a") if larger else around
     linked = moved.join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-    if not larger:
-        linked = linked.union(least.select("node", "least"))
-    return _downward(linked)
+    return linked if larger else linked.union(least.select("node", "least"))
