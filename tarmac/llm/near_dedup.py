@@ -161,7 +161,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     groups = components(links)
     more = _confirm(_across_groups(keys, groups, nodes, sets, percent), sets, percent)
     if not more.isEmpty():
-        groups = components(links.union(more))
+        groups = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     return _members(marked, groups)
 
 
@@ -194,8 +194,8 @@ def _may_link(percent: int) -> Column:
     but for one in a million.
     """
     chance = (1 - percent / 100) / 2
-    bound = lambda bits: bits * chance + 5 * (bits * chance * (1 - chance)) ** 0.5
-    differ = [F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)]
+    bound = lambda bits: int(bits * chance + 5 * (bits * chance * (1 - chance)) ** 0.5)
+    differ = [F.bit_count(F.col(f"bits{i}_a").bitwiseXOR(F.col(f"bits{i}_b"))) for i in range(SKETCH_BITS // 64)]
     sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     return sizes & (sum(differ[:8], F.lit(0)) <= bound(8 * 64)) & (sum(differ, F.lit(0)) <= bound(SKETCH_BITS))
 
@@ -204,13 +204,23 @@ def _side(df: DataFrame, side: str, *columns: str) -> DataFrame:
     return df.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns))
 
 
+def _sketched_side(df: DataFrame, side: str, *columns: str) -> DataFrame:
+    """One side of a comparison by size and sketch.
+
+    The sketch becomes plain columns that are never null: comparing them takes
+    so little generated code that the JVM compiles it, unlike array lookups.
+    """
+    bits = [F.coalesce(F.get("sketch", F.lit(i)), F.lit(0)).alias(f"bits{i}") for i in range(SKETCH_BITS // 64)]
+    return _side(df.select("node", "n", *columns, *bits), side, "n", *columns, *(f"bits{i}" for i in range(SKETCH_BITS // 64)))
+
+
 def _across_groups(keys: DataFrame, groups: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes that share a key but not yet a group, and may be linked; each pair once, under its least key."""
     grouped = keys.select("key", "node").join(groups, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     split = grouped.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most").select("key")
     rows = grouped.join(split, "key").join(sets.select("node", "n", "sketch"), "node").join(nodes.select("node", _keys(F.col("signature")).alias("all")), "node")
     rows = stored(rows, "open_keys")
-    a, b = (_side(rows, side, "key", "root", "n", "sketch", "all") for side in "ab")
+    a, b = (_sketched_side(rows, side, "key", "root", "all") for side in "ab")
     apart = (F.col("key_a") == F.col("key_b")) & (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
     once = F.array_min(F.array_intersect("all_a", "all_b")) == F.col("key_a")
     return a.join(b, apart & _may_link(percent) & once).select("a", "b")
@@ -218,8 +228,7 @@ def _across_groups(keys: DataFrame, groups: DataFrame, nodes: DataFrame, sets: D
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) whose full sets overlap enough."""
-    light = sets.select("node", "n", "sketch")
-    pairs = pairs.distinct().join(_side(light, "a", "n", "sketch"), "a").join(_side(light, "b", "n", "sketch"), "b").where(_may_link(percent))
+    pairs = pairs.distinct().join(_sketched_side(sets, "a"), "a").join(_sketched_side(sets, "b"), "b").where(_may_link(percent))
     pairs = stored(pairs.select("a", "b", "n_a", "n_b"), "pairs")
     needed = sets.select("node", "shingles").where(member_filter(pairs.select("a").union(pairs.select("b")))("node"))
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
