@@ -3,7 +3,7 @@
 Addresses and numbers are found by form. Hiding them is not enough when the
 words around one occur with nothing else: such a word still tells the reader
 whose address was hidden. How much a word tells about a value is measured over
-all documents: the value's information is log2(N / documents with the value),
+all different texts: the value's information is log2(N / texts with the value),
 and the word's disclosure is the pointwise mutual information of the two. A word
 that discloses most of the value's information is marked wherever it stands near
 that value, to be removed or made general with it.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.frames import stored, whole_text
-from tarmac.llm.membership import BITS, member_bits
+from tarmac.llm.membership import BITS, member_bits, member_filter
 from tarmac.llm.words import slices, split_words
 
 KINDS = ("email", "ip", "card", "phone")
@@ -92,16 +92,16 @@ def _near_words(text: str, values: list[tuple[str, int, int]]) -> list[dict]:
                     a += word[0].index(term)
                     words[a, a + len(term)] = _hash(term.lower())
     return [
-        {"value": value, "context": _hash(",".join(map(str, words.values()))), "words": [{"term": t, "start": a, "end": b} for (a, b), t in words.items()]}
+        {"value": value, "words": [{"term": t, "start": a, "end": b} for (a, b), t in words.items()]}
         for value, words in near.items()
     ]
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _TERM = pa.struct([("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-_FOUND = pa.struct([("spans", pa.list_(_SPAN)), ("near", pa.list_(pa.struct([("value", pa.int64()), ("context", pa.int64()), ("words", pa.list_(_TERM))])))])
+_FOUND = pa.struct([("spans", pa.list_(_SPAN)), ("near", pa.list_(pa.struct([("value", pa.int64()), ("words", pa.list_(_TERM))])))])
 _FOUND_SQL = (
-    "struct<spans: array<struct<kind: string, start: bigint, end: bigint>>, near: array<struct<value: bigint, context: bigint, "
+    "struct<spans: array<struct<kind: string, start: bigint, end: bigint>>, near: array<struct<value: bigint, "
     "words: array<struct<term: bigint, start: bigint, end: bigint>>>>>"
 )
 
@@ -140,26 +140,32 @@ def _counted(counts: Counter) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(x), pa.int64()) for x in (counts.keys(), counts.values())], ["term", "texts"])
 
 
-def find_personal_data(documents: DataFrame, disclosed: float = 0.9, contexts: int = 3) -> DataFrame:
+def _different_texts(documents: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Each text of the documents once. ``hashes`` has the ``text_hash`` of every document; only texts that may have copies are shuffled."""
+    copied = hashes.groupBy("text_hash").count().where("count > 1").select("text_hash")
+    texts = documents.select(whole_text("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    may_repeat = member_filter(copied)("text_hash")
+    return texts.where(~may_repeat).union(texts.where(may_repeat).dropDuplicates(["text_hash"])).select("text")
+
+
+def find_personal_data(documents: DataFrame, disclosed: float = 0.9) -> DataFrame:
     """One row per document: doc_id and ``spans`` (kind, start, end), by kind and then start.
 
     The kinds are ``KINDS`` and ``term``, a word near a value that discloses at
-    least the share ``disclosed`` of the value's information. Only words seen
-    near the value in ``contexts`` different surroundings count, so that copies
-    of one document prove nothing. A null text has no spans.
+    least the share ``disclosed`` of the value's information. Documents with the
+    same text count once, so that copies prove nothing. A null text has no spans.
     """
-    found = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.arrow_udf(_find, _FOUND_SQL)(whole_text("text")).alias("found"))
-    found = stored(found.select("doc_id", "row", "found.*"), "personal_data")
-    near = found.select("row", F.explode("near").alias("near")).select("row", "near.*")
-    words = near.select("row", "value", "context", F.explode("words").alias("word")).select("row", "value", "context", "word.*")
-    once = words.groupBy("value", "term", "context").agg(F.count_distinct("row").alias("rows"))
-    joint = once.groupBy("value", "term").agg(F.count(F.lit(1)).alias("contexts"), F.sum("rows").alias("both")).where(F.col("contexts") >= contexts)
-    joint = stored(joint, "near_terms")
+    text = whole_text("text")
+    found = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("text_hash"), F.arrow_udf(_find, _FOUND_SQL)(text).alias("found"))
+    found = stored(found.select("doc_id", "row", "text_hash", "found.*"), "personal_data")
+    near = found.select("row", "text_hash", F.explode("near").alias("near")).select("row", "text_hash", "near.*")
+    words = near.select("row", "text_hash", "value", F.explode("words").alias("word")).select("row", "text_hash", "value", "word.*")
+    joint = stored(words.groupBy("value", "term").agg(F.count_distinct("text_hash").alias("both")), "near_terms")
     table = member_bits(joint.select("term"))
-    with_term = documents.select(whole_text("text").alias("text")).mapInArrow(lambda batches: _count_terms(batches, table), "term bigint, texts bigint")
+    with_term = _different_texts(documents, found.select("text_hash")).mapInArrow(lambda batches: _count_terms(batches, table), "term bigint, texts bigint")
     with_term = with_term.groupBy("term").agg(F.sum("texts").alias("with_term"))
-    with_value = near.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
-    total = found.count()
+    with_value = near.groupBy("value").agg(F.count_distinct("text_hash").alias("with_value"))
+    total = found.select("text_hash").distinct().count()
     information = F.log2(F.lit(float(total)) / F.col("with_value"))
     mutual = F.log2(F.col("both") * F.lit(float(total)) / (F.col("with_term") * F.col("with_value")))
     telling = joint.join(with_term, "term").join(with_value, "value").where((information > 0) & (mutual >= information * disclosed)).select("value", "term")

@@ -297,6 +297,20 @@ def test_a_word_seen_only_near_an_address_is_marked_with_it(spark, odd):
     assert personal_data.find_personal_data(odd).where("size(spans) > 0").count() == 0
 
 
+def test_a_name_in_a_shared_footer_is_marked_but_copies_prove_nothing(spark):
+    footer = " and so on" * 9 + " contact zanzibar at ann@mail.example"
+    shared = [(i, f"note{i} {footer}") for i in range(5)]
+    single = [(10, "bob@mail.example is quokka")]
+    copies = [(20 + i, "kim@mail.example likes tea") for i in range(50)]
+    other = [(100 + i, f"page{i} is where one likes tea and so on at a contact") for i in range(60)]
+    texts = dict(shared + single + copies + other)
+    rows = personal_data.find_personal_data(documents(spark, texts.items())).collect()
+    marked = {r.doc_id: {texts[r.doc_id][s.start : s.end] for s in r.spans} for r in rows}
+    assert marked[0] >= {"ann@mail.example", "zanzibar"} and "contact" not in marked[0]
+    assert marked[10] == {"bob@mail.example", "quokka"}
+    assert all(marked[i] == {"kim@mail.example"} for i, _ in copies)
+
+
 def test_digest_is_that_of_the_evened_text(spark):
     row = documents(spark, [(1, "a \t\n b")]).select(exact_dedup.text_digest("text").alias("d")).first()
     assert bytes(row.d) == hashlib.sha256(b"a b").digest()
