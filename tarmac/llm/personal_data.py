@@ -1,18 +1,20 @@
-"""Find personal data in whole texts, and the words near it that would give it away.
+"""Find personal data in whole texts, and the words that would give it away.
 
-Addresses and numbers are found by form. Hiding them is not enough when the
-words around one occur with nothing else: such a word still tells the reader
+Addresses and numbers are found by form. Hiding them is not enough when words
+of the same text occur with nothing else: such a word still tells the reader
 whose address was hidden. How much a word tells about a value is measured over
 all different texts: the value's information is log2(N / texts with the value),
 and the word's disclosure is the pointwise mutual information of the two. A word
-that discloses most of the value's information is marked wherever it stands near
-that value, to be removed or made general with it.
+that discloses most of the value's information is marked wherever it stands in a
+text with that value, to be removed or made general with it.
+
+Values that occur in exactly the same texts are counted as one, and so are words.
+A list of thousands of names and addresses then makes one pair, not millions.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,14 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.frames import stored, whole_text
-from tarmac.llm.membership import BITS, member_bits, member_filter
+from tarmac.llm.membership import member_filter
 from tarmac.llm.words import slices, split_words
 
 KINDS = ("email", "ip", "card", "phone")
-#: Characters on either side of a value in which words can give it away.
-NEAR = 80
 #: Terms that a task counts before it hands the counts on.
 MOST_COUNTS = 1_000_000
+#: Terms in more than this share of the texts are few enough to send to every task.
+COMMON = 0.001
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*#"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -78,102 +80,145 @@ def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - (1 << 63)
 
 
-def _near_words(text: str, values: list[tuple[str, int, int]]) -> list[dict]:
-    """For each distinct value of a text, the words near it, outside all values."""
-    near: dict[int, dict[tuple[int, int], int]] = {}
-    for kind, start, end in values:
-        words = near.setdefault(_hash(f"{kind}:{text[start:end]}"), {})
-        for low, high in ((max(0, start - NEAR), start), (end, min(len(text), end + NEAR))):
-            for word in _WORD.finditer(text, low, high):
-                a, b = word.span()
-                cut = (a == low > 0 and text[a - 1] not in " \t\n\v\f\r") or (b == high < len(text) and text[b] not in " \t\n\v\f\r")
-                term = word[0].strip(PUNCTUATION)
-                if not cut and len(term) > 2 and not any(s < b and a < e for _, s, e in values):
-                    a += word[0].index(term)
-                    words[a, a + len(term)] = _hash(term.lower())
-    return [
-        {"value": value, "words": [{"term": t, "start": a, "end": b} for (a, b), t in words.items()]}
-        for value, words in near.items()
-    ]
-
-
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
-_TERM = pa.struct([("term", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-_FOUND = pa.struct([("spans", pa.list_(_SPAN)), ("near", pa.list_(pa.struct([("value", pa.int64()), ("words", pa.list_(_TERM))])))])
-_FOUND_SQL = (
-    "struct<spans: array<struct<kind: string, start: bigint, end: bigint>>, near: array<struct<value: bigint, "
-    "words: array<struct<term: bigint, start: bigint, end: bigint>>>>>"
-)
+_SPANS_SQL = "array<struct<kind: string, start: bigint, end: bigint>>"
+_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+_FOUND = pa.struct([("spans", _SPANS), ("values", pa.list_(pa.int64()))])
 
 
 def _find(texts: pa.Array) -> pa.Array:
+    """The values of each text, in place and as different hashes."""
     rows = []
     for text in texts.to_pylist():
         values = find_values(text)
-        rows.append({"spans": [{"kind": k, "start": a, "end": b} for k, a, b in values], "near": _near_words(text, values) if values else []})
+        rows.append({"spans": [{"kind": k, "start": a, "end": b} for k, a, b in values], "values": list({_hash(f"{k}:{text[a:b]}") for k, a, b in values})})
     return pa.array(rows, _FOUND)
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """How many texts hold each term that the filter ``table`` lets through, added up over many texts at a time."""
-    counts: Counter = Counter()
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each different term of each text, as the number of the text and the hash of the term."""
+    words = split_words(texts)
+    terms = pc.utf8_trim(words.distinct, characters=PUNCTUATION).to_pylist()
+    hashes = np.fromiter((_hash(t.lower()) for t in terms), np.int64, len(terms))
+    at = np.flatnonzero(np.fromiter((len(t) > 2 for t in terms), bool, len(terms))[words.codes])
+    distinct, number = np.unique(hashes[words.codes[at]], return_inverse=True)
+    owners = np.searchsorted(words.starts, at, side="right") - 1
+    size = max(1, len(distinct))
+    once = np.unique(owners * size + number)
+    return once // size, distinct[once % size]
+
+
+def _added_up(terms: np.ndarray, counts: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One row per term."""
+    order = np.argsort(terms, kind="stable")
+    terms = terms[order]
+    first = np.flatnonzero(np.concatenate(([True], terms[1:] != terms[:-1]))[: len(terms)])
+    if not len(first):
+        return terms, counts, marks
+    return terms[first], np.add.reduceat(counts[order], first), np.bitwise_xor.reduceat(marks[order], first)
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold each term, and the exclusive or of their hashes, added up over many texts at a time."""
+    parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    rows = 0
+    for batch in batches:
+        hashes, done = batch["text_hash"].to_numpy(zero_copy_only=False), 0
+        for part in slices(batch["text"]):
+            owners, terms = _terms(part)
+            parts.append(_added_up(terms, np.ones(len(terms), np.int64), hashes[done + owners]))
+            done += len(part)
+            rows += len(parts[-1][0])
+            if rows > MOST_COUNTS:
+                parts = [_added_up(*map(np.concatenate, zip(*parts, strict=True)))]
+                rows = len(parts[0][0])
+                if rows > MOST_COUNTS // 2:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, parts[0])), _COUNTED)
+                    parts, rows = [], 0
+    if parts:
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, _added_up(*map(np.concatenate, zip(*parts, strict=True))))), _COUNTED)
+
+
+_COUNTED = ["term", "texts", "mark"]
+
+
+def _list_terms(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The different terms of each text, without those in ``common``."""
     for batch in batches:
+        hashes, done = batch["text_hash"].to_numpy(zero_copy_only=False), 0
         for part in slices(batch["text"]):
-            words = split_words(part)
-            terms = pc.utf8_trim(words.distinct, characters=PUNCTUATION).to_pylist()
-            hashes = np.fromiter((_hash(t.lower()) for t in terms), np.int64, len(terms))
-            slots = hashes & (BITS - 1)
-            wanted = (table[slots >> 5] >> (slots & 31).astype(np.uint32)) & 1 == 1
-            at = np.flatnonzero(wanted[words.codes])
-            distinct, number = np.unique(hashes[words.codes[at]], return_inverse=True)
-            owners = np.searchsorted(words.starts, at, side="right") - 1
-            once = np.unique(owners * max(1, len(distinct)) + number)
-            texts = np.bincount(once % max(1, len(distinct)), minlength=len(distinct))
-            counts.update(dict(zip(distinct.tolist(), texts.tolist(), strict=True)))
-        if len(counts) > MOST_COUNTS:
-            yield _counted(counts)
-            counts.clear()
-    yield _counted(counts)
-
-
-def _counted(counts: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(x), pa.int64()) for x in (counts.keys(), counts.values())], ["term", "texts"])
+            owners, terms = _terms(part)
+            rare = ~np.isin(terms, common)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[done + owners[rare]]), pa.array(terms[rare])], ["text_hash", "term"])
+            done += len(part)
+
+
+def _add_terms(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:
+    """The spans of each text, followed by those of its telling terms outside them."""
+    rows = []
+    for text, found, telling in zip(texts.to_pylist(), spans.to_pylist(), terms.to_pylist(), strict=True):
+        if telling:
+            telling, hidden = set(telling), bytearray(len(text))
+            for span in found:
+                hidden[span["start"] : span["end"]] = b"\1" * (span["end"] - span["start"])
+            for word in _WORD.finditer(text):
+                term = word[0].strip(PUNCTUATION)
+                if _hash(term.lower()) in telling and hidden.find(1, *word.span()) < 0:
+                    start = word.start() + word[0].index(term)
+                    found.append({"kind": "term", "start": start, "end": start + len(term)})
+        rows.append(found)
+    return pa.array(rows, _SPANS)
 
 
 def _different_texts(documents: DataFrame, hashes: DataFrame) -> DataFrame:
-    """Each text of the documents once. ``hashes`` has the ``text_hash`` of every document; only texts that may have copies are shuffled."""
+    """Each text of the documents once, with its ``text_hash``.
+
+    ``hashes`` has the ``text_hash`` of every document; only texts that may have
+    copies are shuffled.
+    """
     copied = hashes.groupBy("text_hash").count().where("count > 1").select("text_hash")
     texts = documents.select(whole_text("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     may_repeat = member_filter(copied)("text_hash")
-    return texts.where(~may_repeat).union(texts.where(may_repeat).dropDuplicates(["text_hash"])).select("text")
+    return texts.where(~may_repeat).union(texts.where(may_repeat).dropDuplicates(["text_hash"]))
 
 
-def find_personal_data(documents: DataFrame, disclosed: float = 0.9) -> DataFrame:
-    """One row per document: doc_id and ``spans`` (kind, start, end), by kind and then start.
+def _telling_terms(documents: DataFrame, found: DataFrame, disclosed: float) -> DataFrame:
+    """text_hash and the ``terms`` that disclose a value of that text.
 
-    The kinds are ``KINDS`` and ``term``, a word near a value that discloses at
-    least the share ``disclosed`` of the value's information. Documents with the
-    same text count once, so that copies prove nothing. A null text has no spans.
+    Terms in too many texts to disclose even the most frequent value are dropped
+    before anything is paired. ``value_mark`` and ``term_mark`` stand for the set
+    of texts that hold a value or a term.
     """
-    text = whole_text("text")
-    found = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("text_hash"), F.arrow_udf(_find, _FOUND_SQL)(text).alias("found"))
-    found = stored(found.select("doc_id", "row", "text_hash", "found.*"), "personal_data")
-    near = found.select("row", "text_hash", F.explode("near").alias("near")).select("row", "text_hash", "near.*")
-    words = near.select("row", "text_hash", "value", F.explode("words").alias("word")).select("row", "text_hash", "value", "word.*")
-    joint = stored(words.groupBy("value", "term").agg(F.count_distinct("text_hash").alias("both")), "near_terms")
-    table = member_bits(joint.select("term"))
-    with_term = _different_texts(documents, found.select("text_hash")).mapInArrow(lambda batches: _count_terms(batches, table), "term bigint, texts bigint")
-    with_term = with_term.groupBy("term").agg(F.sum("texts").alias("with_term"))
-    with_value = near.groupBy("value").agg(F.count_distinct("text_hash").alias("with_value"))
     total = found.select("text_hash").distinct().count()
+    most_texts = lambda with_value: F.lit(float(total)) * F.pow(with_value / F.lit(float(total)), F.lit(disclosed)) * (1 + 1e-9)
+    values = found.select("text_hash", F.explode("values").alias("value")).distinct()
+    counted = values.groupBy("value").agg(F.count(F.lit(1)).alias("with_value"), F.bit_xor("text_hash").alias("value_mark")).where(F.col("with_value") < total)
+    values = stored(values.join(counted, "value").select("text_hash", "with_value", "value_mark").distinct(), "personal_values")
+    limit = values.agg(F.max(most_texts(F.col("with_value")))).first()[0] or 0.0
+
+    counts = _different_texts(documents, found.select("text_hash")).mapInArrow(_count_terms, "term bigint, texts bigint, mark bigint")
+    counts = stored(counts.groupBy("term").agg(F.sum("texts").alias("with_term"), F.bit_xor("mark").alias("term_mark")), "term_counts")
+    common = counts.where(F.col("with_term") > max(limit, COMMON * total)).select("term").toPandas()["term"].to_numpy(np.int64)
+    holders = found.where(F.size("values") > 0).select("text_hash", "text").dropDuplicates(["text_hash"])
+    terms = holders.mapInArrow(lambda batches: _list_terms(batches, common), "text_hash bigint, term bigint")
+    terms = stored(terms.join(counts.where(F.col("with_term") <= limit), "term"), "personal_terms")
+
+    pairs = values.join(terms.select("text_hash", "with_term", "term_mark").distinct(), "text_hash").where(F.col("with_term") <= most_texts(F.col("with_value")))
     information = F.log2(F.lit(float(total)) / F.col("with_value"))
     mutual = F.log2(F.col("both") * F.lit(float(total)) / (F.col("with_term") * F.col("with_value")))
-    telling = joint.join(with_term, "term").join(with_value, "value").where((information > 0) & (mutual >= information * disclosed)).select("value", "term")
-    span = F.struct(F.lit("term").alias("kind"), "start", "end")
-    added = words.join(telling, ["value", "term"]).groupBy("row").agg(F.array_sort(F.collect_set(span)).alias("added"))
-    return found.join(added, "row", "left").select("doc_id", F.concat("spans", F.coalesce("added", F.array().cast(f"array<{span_type()}>"))).alias("spans"))
+    both = pairs.groupBy("value_mark", "term_mark", "with_value", "with_term").agg(F.count(F.lit(1)).alias("both"))
+    telling = pairs.join(both.where(mutual >= information * disclosed), ["value_mark", "term_mark"], "left_semi").select("text_hash", "term_mark").distinct()
+    return terms.join(telling, ["text_hash", "term_mark"]).groupBy("text_hash").agg(F.collect_list("term").alias("terms"))
+
 
+def find_personal_data(documents: DataFrame, disclosed: float = 0.9) -> DataFrame:
+    """One row per document: doc_id and ``spans`` (kind, start, end), by kind and then start.
 
-def span_type() -> str:
-    """The SQL type of a span."""
-    return "struct<kind: string, start: bigint, end: bigint>"
+    The kinds are ``KINDS`` and ``term``, a word that discloses at least the share
+    ``disclosed`` of the information of a value in the same text. Documents with
+    the same text count once, so that copies prove nothing. A null text has no spans.
+    """
+    text = whole_text("text")
+    found = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"), F.arrow_udf(_find, f"struct<spans: {_SPANS_SQL}, values: array<bigint>>")(text).alias("found"))
+    found = stored(found.select("doc_id", "text_hash", "found.*", F.when(F.size("found.values") > 0, F.col("text")).alias("text")), "personal_data")
+    told = found.join(_telling_terms(documents, found, disclosed), "text_hash", "left")
+    return told.select("doc_id", F.arrow_udf(_add_terms, _SPANS_SQL)("text", "spans", "terms").alias("spans"))

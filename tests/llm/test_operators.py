@@ -311,6 +311,34 @@ def test_a_name_in_a_shared_footer_is_marked_but_copies_prove_nothing(spark):
     assert all(marked[i] == {"kim@mail.example"} for i, _ in copies)
 
 
+def test_terms_are_those_of_counting_every_pair_over_whole_texts(spark):
+    rng = random.Random(8)
+    far = " and so on" * 30
+    texts = [f"Dear Zanzibar, note{i} {far} ann@mail.example" for i in range(3)] + [f"Zanzibar: ann@mail.example {far} page{i}" for i in range(3)]
+    for _ in range(150):
+        words = [f"word{int(rng.paretovariate(0.6)) % 400}" for _ in range(rng.randrange(3, 30))]
+        texts.append(" ".join(words + [f"{rng.choice('abcdefgh')}@mail.example" for _ in range(rng.choice((0, 0, 1, 2)))]))
+    texts += texts[:40]
+    different = set(texts)
+    holders: dict = {}
+    for text in different:
+        for word in {w.strip(personal_data.PUNCTUATION).lower() for w in text.split()}:
+            holders.setdefault(word, set()).add(text)
+
+    def tells(word, value):
+        both, n = len(holders[word] & holders[value]), len(different)
+        return both > 0 and np.log2(both * n / len(holders[word]) / len(holders[value])) >= 0.9 * np.log2(n / len(holders[value]))
+
+    rows = personal_data.find_personal_data(documents(spark, list(enumerate(texts)))).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        words = {w.strip(personal_data.PUNCTUATION) for w in texts[r.doc_id].split()}
+        values = {w for w in words if "@" in w}
+        want = {w for w in words - values if len(w) > 2 and any(tells(w.lower(), v) for v in values)}
+        assert {texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"} == want
+        assert r.doc_id > 5 or "Zanzibar" in want
+
+
 def test_digest_is_that_of_the_evened_text(spark):
     row = documents(spark, [(1, "a \t\n b")]).select(exact_dedup.text_digest("text").alias("d")).first()
     assert bytes(row.d) == hashlib.sha256(b"a b").digest()
