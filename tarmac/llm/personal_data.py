@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.frames import stored, whole_text
 from tarmac.llm.membership import member_filter
+from tarmac.llm.secret_scan import redact
 from tarmac.llm.words import slices, split_words
 
 KINDS = ("email", "ip", "card", "phone")
@@ -210,6 +211,16 @@ def _telling_terms(documents: DataFrame, found: DataFrame, disclosed: float) ->
     return terms.join(telling, ["text_hash", "term_mark"]).groupBy("text_hash").agg(F.collect_list("term").alias("terms"))
 
 
+def _with_spans(documents: DataFrame, columns: list[str], disclosed: float) -> DataFrame:
+    """One row per document: ``document``, a struct of the given columns, and its ``spans``."""
+    text = whole_text("text")
+    find = F.arrow_udf(_find, f"struct<spans: {_SPANS_SQL}, values: array<bigint>>")
+    found = documents.select(F.struct(*columns).alias("document"), text.alias("text"), F.xxhash64(text).alias("text_hash"), find(text).alias("found"))
+    found = stored(found.select("document", "text_hash", "found.*", F.when(F.size("found.values") > 0, F.col("text")).alias("text")), "personal_data")
+    told = found.join(_telling_terms(documents, found, disclosed), "text_hash", "left")
+    return told.select("document", F.arrow_udf(_add_terms, _SPANS_SQL)("text", "spans", "terms").alias("spans"))
+
+
 def find_personal_data(documents: DataFrame, disclosed: float = 0.9) -> DataFrame:
     """One row per document: doc_id and ``spans`` (kind, start, end), by kind and then start.
 
@@ -217,8 +228,15 @@ def find_personal_data(documents: DataFrame, disclosed: float = 0.9) -> DataFram
     ``disclosed`` of the information of a value in the same text. Documents with
     the same text count once, so that copies prove nothing. A null text has no spans.
     """
-    text = whole_text("text")
-    found = documents.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"), F.arrow_udf(_find, f"struct<spans: {_SPANS_SQL}, values: array<bigint>>")(text).alias("found"))
-    found = stored(found.select("doc_id", "text_hash", "found.*", F.when(F.size("found.values") > 0, F.col("text")).alias("text")), "personal_data")
-    told = found.join(_telling_terms(documents, found, disclosed), "text_hash", "left")
-    return told.select("doc_id", F.arrow_udf(_add_terms, _SPANS_SQL)("text", "spans", "terms").alias("spans"))
+    return _with_spans(documents, ["doc_id"], disclosed).select("document.doc_id", "spans")
+
+
+def without_personal_data(documents: DataFrame, disclosed: float = 0.9) -> DataFrame:
+    """The documents with personal data and the words that disclose it replaced by their kind; a null text stays null."""
+
+    def cleaned(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        in_order = ([(s["kind"], s["start"], s["end"]) for s in sorted(row, key=lambda s: s["start"])] for row in spans.to_pylist())
+        return pa.array([redact(text, row) for text, row in zip(texts.to_pylist(), in_order, strict=True)], pa.string())
+
+    found = _with_spans(documents, documents.columns, disclosed)
+    return found.select(F.col("document").withField("text", F.arrow_udf(cleaned, "string")("document.text", "spans")).alias("document")).select("document.*")

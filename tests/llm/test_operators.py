@@ -339,6 +339,17 @@ def test_terms_are_those_of_counting_every_pair_over_whole_texts(spark):
         assert r.doc_id > 5 or "Zanzibar" in want
 
 
+def test_personal_data_and_telling_terms_are_replaced_in_the_documents(spark, odd):
+    rows = [(1, "Dear Quokka, write to ann@mail.example or +1 (017) 555-7713."), (1, None), (None, "no data")]
+    rows += [(i, f"dear reader, write to page{i} or so") for i in range(10, 40)]
+    source = documents(spark, rows)
+    clean = personal_data.without_personal_data(source)
+    assert clean.schema.names == source.schema.names
+    want = [(1, "Dear [term], write to [email] or [phone]."), *rows[1:]]
+    assert Counter(map(tuple, clean.collect())) == Counter((i, text, "x", 1, "y", "z") for i, text in want)
+    assert Counter(personal_data.without_personal_data(odd).collect()) == Counter(odd.collect())
+
+
 def test_digest_is_that_of_the_evened_text(spark):
     row = documents(spark, [(1, "a \t\n b")]).select(exact_dedup.text_digest("text").alias("d")).first()
     assert bytes(row.d) == hashlib.sha256(b"a b").digest()
