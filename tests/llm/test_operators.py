@@ -186,6 +186,28 @@ def test_documents_are_counted_across_blocks(spark):
         assert sorted(map(tuple, token_counts.count_tokens(files, 9, block=block).collect())) == want
 
 
+def test_a_file_in_many_rows_is_counted_as_one(spark):
+    rng = random.Random(9)
+    rows, want = [], []
+    for path, tail in (("a", [9]), ("b", [4, 4]), ("c", [])):
+        ids = [rng.choice((1, 2, 3, 4, 5, 9)) for _ in range(200)] + [7] * 50 + tail
+        raw = np.array(ids, "<u2").tobytes()
+        cuts = sorted({0, len(raw), *(2 * rng.randrange(len(ids)) for _ in range(20))})
+        rows += [(path, 3 * i, bytearray(raw[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        rows.append((path, 1000, bytearray(b"" if path == "a" else b"x")))
+        start = 0
+        for number, stop in enumerate([i for i, token in enumerate(ids) if token == 9] + [len(ids)] * (ids[-1] != 9)):
+            want.append((path, number, start, stop - start))
+            start = stop + 1
+    rng.shuffle(rows)
+    schema = "path string, block int, content binary"
+    for block in (3, 1000):
+        found = token_counts.count_tokens(spark.createDataFrame(rows, schema).repartition(7), 9, block=block)
+        assert sorted(map(tuple, found.collect())) == want
+    with pytest.raises(Exception, match="ends within a token"):
+        token_counts.count_tokens(spark.createDataFrame([("a", 0, bytearray(b"123")), ("a", 1, bytearray(b"4"))], schema), 9).collect()
+
+
 # Sharding
 
 
