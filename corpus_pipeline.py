@@ -1,8 +1,8 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage reads the documents that the one before it kept, as stored Parquet
-files, and returns those it keeps; the last returns token sequences. A job that
-stops can go on from the last stage that was written.
+files, and returns those it keeps; the last returns token sequences, which are
+stored by length. A job that stops can go on from the last stage that was written.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.llm import exact_dedup, near_dedup, packing, quality, secret_scan
 from tarmac.llm.frames import stored
 from tarmac.plans.common import read_table
+from tarmac.workspace import new_run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,6 +53,10 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of tables; returns the sequences."""
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "_"))
-    return docs
+    name, last = STAGES[-1]
+    path = new_run_dir(spark, name)
+    sequences = last(spark, docs, tables_dir)
+    packing.write_buckets(sequences, path)
+    return spark.read.schema(sequences.schema).parquet(path).select(sequences.columns)

@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tarmac.llm import byte_bpe, chat, exact_dedup, near_dedup, packing, personal_data, quality, secret_scan, sharding, token_counts
 from tarmac.llm.boosting import fit, score
 from tarmac.llm.components import components
@@ -156,6 +157,23 @@ def test_pieces_are_powers_of_two_and_join_to_the_tokens(spark, odd):
     assert Counter(map(tuple, found.values())) == want
 
 
+def test_sequences_of_one_length_are_stored_together(spark, odd, none, scratch):
+    for name, rows in (("odd", odd), ("none", none)):
+        packed = packing.pack_documents(rows)
+        path = os.path.join(scratch, f"buckets_{name}")
+        packing.write_buckets(packed, path)
+        stored = spark.read.schema(packed.schema).parquet(path).select(packed.columns)
+        assert Counter(map(tuple, stored.drop("sequence_id").collect())) == Counter(map(tuple, packed.drop("sequence_id").collect()))
+        assert all(r.path.endswith(f"/length={r.length}") for r in stored.select("length", F.regexp_replace(F.input_file_name(), "/[^/]*$", "").alias("path")).collect())
+
+
+def test_the_pipeline_stores_its_sequences_by_length(spark, small_dir):
+    sequences = corpus_pipeline.run(spark, small_dir)
+    assert sequences.columns == ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+    assert sequences.count() > 0
+    assert all("/length=" in path for path in sequences.inputFiles())
+
+
 # Byte-pair tokens
 
 
