@@ -12,7 +12,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import byte_bpe, chat, exact_dedup, near_dedup, packing, personal_data, quality, secret_scan, sharding
+from tarmac.llm import (
+    byte_bpe,
+    chat,
+    exact_dedup,
+    filter_audit,
+    fingerprints,
+    lexical_search,
+    near_dedup,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+    sharding,
+)
 from tarmac.plans.common import read_table
 
 
@@ -110,3 +123,19 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(spelled(of_kind(*personal_data.KINDS)), 256).alias("base_sha256"),
         spelled(F.col("spans")).alias("spans"),
     )
+
+
+def ranked_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share most words with each benchmark item."""
+    return lexical_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=20)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes in each language, at every place in every order."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a half-replaced version, and how alike they are."""
+    documents = read_table(spark, tables_dir, "documents")
+    return fingerprints.compare_with_edits(documents, fingerprints.learn_rarity(documents))
