@@ -48,12 +48,29 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), missing.alias("reference"), F.lit(None).cast("bigint").alias("size")))
 
 
-def _visit(part: Column) -> Column:
-    """The part as it is written; a kind that is not known counts as text."""
-    written = escape(part.text)
+def _placeholder(part: Column) -> Column:
+    """What stands for an attachment, null for a text."""
+    mark = F.lit(None).cast("string")
     for kind in TOKENS_PER_UNIT:
-        written = F.when(part.kind == kind, F.lit(f"<|{kind}|>")).otherwise(written)
-    return written
+        mark = F.when(part.kind == kind, F.lit(f"<|{kind}|>")).otherwise(mark)
+    return mark
+
+
+def _content(parts: Column) -> Column:
+    """The parts as they are written; a kind that is not known counts as text.
+
+    Texts between two attachments are joined before they are escaped, so that no
+    control string can be put together from pieces.
+    """
+    attached = F.filter(F.transform(parts, lambda part, i: F.when(_placeholder(part).isNotNull(), i)), lambda i: i.isNotNull())
+    ends = F.concat(attached, F.array(F.size(parts)))
+
+    def written(end: Column, number: Column) -> Column:
+        start = F.coalesce(F.get(ends, number - 1) + 1, F.lit(0))
+        texts = F.transform(F.slice(parts, start + 1, end - start), lambda part: F.coalesce(part.text, F.lit("")))
+        return F.concat(escape(F.array_join(texts, "")), F.coalesce(_placeholder(F.get(parts, end)), F.lit("")))
+
+    return F.array_join(F.transform(ends, written), "")
 
 
 def _tokens(part: Column) -> Column:
@@ -82,7 +99,7 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant") -> Dat
         "turn",
         (F.col("role") == learn_from).alias("learned"),
         F.concat(F.lit(TURN), escape(F.col("role")), F.lit(CONTENT)).alias("head"),
-        F.array_join(F.transform(parts, _visit), "").alias("content"),
+        _content(parts).alias("content"),
         attached.alias("attached"),
     )
     in_order = Window.partitionBy("conv_id").orderBy("turn", "head", "content").rowsBetween(Window.unboundedPreceding, -1)
