@@ -23,7 +23,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return exact_dedup.new_documents(exact_dedup.open_index(spark), docs)
+    return exact_dedup.new_documents(exact_dedup.open_index(spark), docs, "documents")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from tarmac.plans.common import read_table
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which document with the same text stays."""
-    found = exact_dedup.match_documents(exact_dedup.open_index(spark), read_table(spark, tables_dir, "documents"))
+    found = exact_dedup.match_documents(exact_dedup.open_index(spark), read_table(spark, tables_dir, "documents"), "documents")
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
