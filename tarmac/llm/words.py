@@ -29,7 +29,10 @@ class Words(NamedTuple):
 
 
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """The batch in runs of about ``most`` bytes, nulls as empty texts; a longer text is a run of its own."""
+    """The batch in runs of about ``most`` bytes, nulls as empty texts; a longer text is a run of its own.
+
+    Runs have 32-bit offsets, also where the session hands over texts with 64-bit ones.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts, "")
@@ -37,7 +40,7 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
     first, done = 0, 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(ends, done + most, side="right")))
-        yield texts.slice(first, last - first)
+        yield texts.slice(first, last - first).cast(pa.string())
         first, done = last, int(ends[last - 1])
 
 
