@@ -7,7 +7,8 @@ positions holds the lowest (rank, position) of every range, so the next merge is
 at the root, and a merge changes three leaves and the nodes above them.
 
 All distinct pieces of a batch with about the same length are merged at once:
-the trees are rows of one array, and each step merges one pair in every row.
+the trees are rows of one array, and each step merges one pair in every row. Where
+such pieces are few, as long ones mostly are, each has a tree of its own in a list.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}
 
 #: Pieces whose ids a worker remembers; about 100 MB.
 REMEMBERED = 500_000
+#: Pieces of about the same length that are worth merging at once.
+TOGETHER = 24
 #: Byte positions merged at once.
 CELLS = 1 << 21
 NO_PAIR = np.iinfo(np.int64).max
@@ -74,6 +77,9 @@ class Vocabulary:
             else:
                 by_width.setdefault(max(2, 1 << (len(raw) - 1).bit_length()), []).append((piece, raw))
         for width, group in by_width.items():
+            if len(group) < TOGETHER:
+                self.known.update((piece, self.merge_one(raw, width)) for piece, raw in group)
+                continue
             step = max(1, CELLS // width)
             for first in range(0, len(group), step):
                 part = group[first : first + step]
@@ -117,6 +123,48 @@ class Vocabulary:
         flat = ids[kept].astype("<u4").tobytes()
         return [flat[begin:end] for begin, end in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
+    def merge_one(self, piece: bytes, width: int) -> bytes:
+        """Ids of one piece of at most ``width`` bytes, a power of two."""
+        count, tokens, rank_of = len(piece), self.tokens, self.ranks.get
+        ids = self.of_byte[np.frombuffer(piece, np.uint8)]
+        ranks = self.rank_of(ids[:-1], ids[1:])
+        level = np.full(width, NO_PAIR)
+        level[: count - 1] = np.where(ranks >= 0, ranks * width + np.arange(count - 1), NO_PAIR)
+        levels = [level]
+        while len(level) > 1:
+            level = np.minimum(level[::2], level[1::2])
+            levels.append(level)
+        tree = np.concatenate(([NO_PAIR], *reversed(levels))).tolist()
+        ids, after, before = ids.tolist(), list(range(1, count + 1)), list(range(-1, count - 1))
+
+        def put(place: int, value: int) -> None:
+            node = width + place
+            while node and tree[node] != value:
+                tree[node] = value
+                beside = tree[node ^ 1]
+                if beside < value:
+                    value = beside
+                node >>= 1
+
+        def pair(left: int, right: int) -> int:
+            rank = rank_of(tokens[ids[left]] + tokens[ids[right]])
+            return NO_PAIR if rank is None else rank * width + left
+
+        while (best := tree[1]) != NO_PAIR:
+            merged, at = divmod(best, width)
+            gone = after[at]
+            follower, leader = after[gone], before[at]
+            ids[at], ids[gone], after[at] = merged, -1, follower
+            put(gone, NO_PAIR)
+            if follower < count:
+                before[follower] = at
+                put(at, pair(at, follower))
+            else:
+                put(at, NO_PAIR)
+            if leader >= 0:
+                put(leader, pair(leader, at))
+        return np.array([x for x in ids if x >= 0], "<u4").tobytes()
+
     def _leaf(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int, exists: np.ndarray) -> np.ndarray:
         ranks = self.rank_of(left, np.maximum(right, 0))
         return np.where(exists & (ranks >= 0), ranks * width + at, NO_PAIR)
