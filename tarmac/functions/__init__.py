@@ -11,6 +11,7 @@ from tarmac.functions.columns import (
     is_number,
     is_whole_number,
     leg_delay,
+    minute_of_day,
     operated,
     optional_time,
     padded_time,
@@ -31,6 +32,7 @@ __all__ = [
     "is_number",
     "is_whole_number",
     "leg_delay",
+    "minute_of_day",
     "operated",
     "optional_time",
     "padded_time",

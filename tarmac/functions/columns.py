@@ -17,6 +17,9 @@ NUMBER_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # One to four digits: a scheduled time that may lack its leading zeros.
 SHORT_TIME_PATTERN = r"^[0-9]{1,4}$"
 
+# A time from 0000 to 2359 that may lack its leading zeros.
+CLOCK_PATTERN = r"^(([01]?[0-9]|2[0-3])?[0-5])?[0-9]$"
+
 # The scheduled time that separates morning first legs from afternoon
 # second legs; a leg at exactly this time is in neither.
 NOON = "1200"
@@ -43,6 +46,12 @@ def padded_time(t: Column | str) -> Column:
     return F.when(t.rlike(SHORT_TIME_PATTERN), F.lpad(t, 4, "0")).otherwise(t)
 
 
+def minute_of_day(t: Column | str) -> Column:
+    """Minutes from midnight of a scheduled time of one to four digits; NULL unless a clock can show it."""
+    number = _col(t).try_cast("int")
+    return F.when(_col(t).rlike(CLOCK_PATTERN), number - 40 * F.floor(number / 100).cast("int"))
+
+
 def is_morning(t: Column | str) -> Column:
     """Padded time strictly before noon; NULL or non-digit text is never morning."""
     p = padded_time(t)

@@ -150,7 +150,7 @@ def filters_of(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
     bits = np.zeros((chains[-1], BITS), bool)
     for k in range(HASHES):
         bits[chains[owners] + number // FULL, (hashes >> np.uint64(11 * k) & np.uint64(BITS - 1)).astype(np.int64)] = True
-    return np.split(np.packbits(bits, axis=1), chains[1:-1])
+    return np.split(np.packbits(bits, axis=1), chains[1:-1])[: len(texts)]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
