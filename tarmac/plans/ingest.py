@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac.plans.common import flights, read_table
 from tarmac.sources import archives as arc
 from tarmac.sources import lines, tables
+from tarmac.streaming import deliveries
+from tarmac.streaming.delay_tables import import_delays, read_delays
 from tarmac.workspace import new_run_dir
 
 REGISTERED_TABLE = "flights_daily"
@@ -38,6 +40,20 @@ def archive_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arc.manifest(arc.read_archives(read_table(spark, tables_dir, "archives")))
 
 
+def import_archive_folder_job(spark: SparkSession, tree: str) -> DataFrame:
+    """Import the archives below a folder, and tell what every day from 1988 to 2008 now holds."""
+    home = new_run_dir(spark, "imported-archives")
+    deliveries.import_archive_tree(spark, tree, home)
+    return deliveries.imported_days(spark, home, datetime.date(1988, 1, 1), datetime.date(2008, 12, 31))
+
+
+def incremental_delay_tables_job(spark: SparkSession, tree: str, per_batch: int | None = None) -> DataFrame:
+    """Import the archives below a folder batch by batch into the three served delay tables."""
+    home = new_run_dir(spark, "delays-from-archives")
+    import_delays(spark, tree, home, per_batch=per_batch)
+    return read_delays(spark, home)
+
+
 # Number pattern of a flight line field (surrounding spaces allowed).
 _NUM = r"'\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"
 

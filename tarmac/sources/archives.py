@@ -196,13 +196,17 @@ def ingest_archives(archives: DataFrame, flights_root: str, rejects_root: str) -
     staged = new_run_dir(spark, "archive-records")
     read_archives(archives).write.parquet(staged)
     records = spark.read.parquet(staged)
-    good = good_records(records)
-    blank_as_null = {name: F.nullif(name, F.lit("")) for name in LINE_FIELDS}
-    write_by_date(good.withColumns(blank_as_null).withColumnRenamed("flight_date", DATE_PARTITION), flights_root)
+    write_records(good_records(records), flights_root)
     rejects(records).write.mode("overwrite").parquet(rejects_root)
     remove_own_path(spark, staged)
 
 
+def write_records(good: DataFrame, root: str) -> None:
+    """Write accepted records as daily folders of flight lines, replacing the dates they hold."""
+    blank_as_null = {name: F.nullif(name, F.lit("")) for name in LINE_FIELDS}
+    write_by_date(good.withColumns(blank_as_null).withColumnRenamed("flight_date", DATE_PARTITION), root)
+
+
 def read_raw_daily_files(spark: SparkSession, root: str) -> DataFrame:
     """Daily folders of flight lines as thirteen text fields plus ``flight_date``; blank fields are empty text."""
     schema = ", ".join(f"{name} string" for name in LINE_FIELDS) + f", {DATE_PARTITION} date"

@@ -61,6 +61,12 @@ def written(spark: SparkSession, path: str) -> bool:
     return bool(marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark spells the paths of files below it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).toString()
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly below ``path``."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
