@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import operated, whole_minutes
 from tarmac.schema import LINE_FIELDS
-from tarmac.sinks.serving import publish, read_serving
+from tarmac.sinks.serving import create, publish, read_serving
 from tarmac.sources.lines import judge_fields
 from tarmac.streaming.deliveries import import_archive_tree
 
@@ -56,10 +56,11 @@ def import_delays(
     """Take in the archives below ``tree`` that are new since the last call, and bring the tables up to date.
 
     That is done after each batch of at most ``per_batch`` archives. Only dates of the
-    ``years`` from first to last count. Below ``home``,
-    ``shares`` has a folder for each date, ``delays`` is the serving table, and
-    ``undecoded/batch=N`` has records that were kept but are no flights, with a reason.
+    ``years`` from first to last count. Below ``home``, ``shares`` has a folder for each
+    date, ``delays`` is the serving table, and ``undecoded/batch=N`` has records that
+    were kept but are no flights, with a reason.
     """
+    create(spark, f"{home}/delays", mean_delays(spark.createDataFrame([], _SHARE_SCHEMA)).schema)
 
     def days_changed(changed: DataFrame, number: int) -> None:
         session = changed.sparkSession
@@ -81,5 +82,5 @@ def mean_delays(shares: DataFrame) -> DataFrame:
 
 
 def read_delays(spark: SparkSession, home: str) -> DataFrame:
-    """The delay tables below ``home``, which at least one import has filled."""
+    """The delay tables that imports have kept below ``home``."""
     return read_serving(spark, f"{home}/delays")
