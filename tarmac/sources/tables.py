@@ -30,18 +30,16 @@ CSV_WRITE = {**CSV_FORMAT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWh
 CSV_READ = {**CSV_FORMAT, "multiLine": "true", "nullValue": "\u0001"}
 
 
-def write_by_date(rows: DataFrame, root: str, files_per_date: int = 16) -> None:
+def write_by_date(rows: DataFrame, root: str) -> None:
     """Write the thirteen fields of ``rows`` into folders ``date=YYYY-MM-DD``, replacing those dates.
 
-    Each date goes to one task for every input partition that holds it, up to
-    ``files_per_date``, so a small table gives one file a date and a very busy
-    date of a large one is spread over several tasks.
+    Each date goes to one task and so to one file, whatever number of tasks the
+    rows come from. Only where dates are so busy that a task would have too much
+    to write does Spark spread them over several.
     """
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.select(*LINE_FIELDS, DATE_PARTITION, F.pmod(F.spark_partition_id(), F.lit(files_per_date)).alias("_part"))
-        .repartition(n, DATE_PARTITION, "_part")
-        .drop("_part")
+        rows.select(*LINE_FIELDS, DATE_PARTITION)
+        .hint("rebalance", DATE_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_WRITE)

@@ -170,6 +170,19 @@ def test_a_folder_of_archives_keeps_quoted_fields_whole(spark, scratch):
     )
 
 
+def test_a_date_is_one_file_however_many_tasks_hold_it(spark, scratch):
+    root = os.path.join(scratch, f"spread-{uuid.uuid4().hex}")
+    day = datetime.date(2008, 1, 3)
+    delays = [0.0, -0.0, 7.0, -7.0, 0.25, 1.005, -1e-3, 2147483648.0, 1e15, None]
+    rows = [(2008, 1, 3 + n % 3, 4, "CA", str(n), "AAA", "BBB", "0900", d, "1000", d, 0, day + datetime.timedelta(days=n % 3)) for n in range(30) for d in delays]
+    tables.write_daily_files(spark.createDataFrame(rows, FLIGHT_SCHEMA).repartition(12), root)
+    files = [len([f for f in os.listdir(f"{root}/{d}") if f.startswith("part-")]) for d in os.listdir(root) if d.startswith("date=")]
+    assert files == [1, 1, 1]
+    assert_same_rows(tables.read_daily_files(spark, root).collect(), rows)
+    text = "".join(r.value for r in spark.read.text(root).select("value").collect())
+    assert all(f",{shown}," in text for shown in ("0.00", "-0.00", "7.00", "-7.00", "0.25", "1.005", "2147483648.00"))
+
+
 def test_daily_files_keep_every_value(spark, scratch):
     root = os.path.join(scratch, f"exact-{uuid.uuid4().hex}")
     day, other = datetime.date(2008, 1, 3), datetime.date(2008, 1, 4)
