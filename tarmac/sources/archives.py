@@ -8,7 +8,7 @@ lines; unreadable archives and bad records go to a rejects table with a
 reason.
 
 The only Python step reads the archives: a zip cannot be split and Spark has
-no zip codec, so ``mapInPandas`` opens each archive and yields the kept fields
+no zip codec, so ``applyInPandas`` opens each archive and yields the kept fields
 of its records in bounded chunks. A quoted field may be of any length and hold
 line breaks. Validation, counting and the partitioned write are Spark's.
 """
@@ -114,7 +114,8 @@ def read_archives(archives: DataFrame, chunk: int = 10_000) -> DataFrame:
                     frame = pd.DataFrame(rows, columns=RECORD_COLUMNS, dtype=object)
                     yield frame.astype({"record_no": "Int64", "bytes": "Int64", "n_fields": "Int32", "readable": "boolean"})
 
-    rows = spread_archives(src).mapInPandas(unzip, RECORD_SCHEMA)
+    # As a group of its own, each archive goes to Python alone, not with all others of its task.
+    rows = spread_archives(src).groupBy("path").applyInPandas(unzip, RECORD_SCHEMA)
     raw_date = F.col("raw_date")
     flight_date = F.when(raw_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(raw_date, "yyyy-MM-dd"))
     reason = (

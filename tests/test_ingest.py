@@ -77,6 +77,12 @@ def test_ingest_outputs_match_brute_force(spark, request, which):
     assert_same_rows(ingest.archive_manifest_job(spark, folder).collect(), manifest)
 
 
+def test_each_archive_goes_to_python_alone(spark, tables_dir):
+    records = arc.read_archives(spark.read.parquet(os.path.join(tables_dir, "archives.parquet")))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "MapInPandas" not in plan and "FlatMapGroupsInPandas" in plan
+
+
 def test_ingest_rerun_leaves_same_folders(spark, tables_dir, scratch):
     out = os.path.join(scratch, f"ingest-{uuid.uuid4().hex}")
     source = spark.read.parquet(os.path.join(tables_dir, "archives.parquet"))
