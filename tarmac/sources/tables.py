@@ -20,9 +20,15 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import exact_decimals, two_decimals
 from tarmac.schema import DAILY_FILE_SCHEMA, FLIGHT_COLUMNS, LINE_FIELDS
+from tarmac.workspace import folder_names
 
 DATE_PARTITION = "date"
 
+# Dates are dealt into this many groups. A group too large for one task is spread over several, which then
+# all write a file for each of its dates, so groups hold few dates. Spark joins small groups into larger tasks,
+# and knows the exact size of groups only up to this number.
+DATE_GROUPS = 2000
+
 CSV_FORMAT = {"sep": ",", "header": "false", "quote": '"', "escape": '"', "lineSep": "\n"}
 # Outer spaces belong to a field. NULL is written as nothing and empty text as two quotes.
 CSV_WRITE = {**CSV_FORMAT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -39,7 +45,7 @@ def write_by_date(rows: DataFrame, root: str) -> None:
     """
     (
         rows.select(*LINE_FIELDS, DATE_PARTITION)
-        .hint("rebalance", DATE_PARTITION)
+        .hint("rebalance", DATE_GROUPS, DATE_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_WRITE)
@@ -55,9 +61,13 @@ def write_daily_files(f: DataFrame, root: str) -> None:
     write_by_date(rows.withColumnRenamed("flight_date", DATE_PARTITION), root)
 
 
-def read_daily_files(spark: SparkSession, root: str) -> DataFrame:
-    """Typed flights of a daily-folder table; ``flight_date`` comes from the folder name."""
-    raw = spark.read.schema(DAILY_FILE_SCHEMA).options(**CSV_READ).csv(root)
+def read_daily_files(spark: SparkSession, root: str, folders: list[str] | None = None) -> DataFrame:
+    """Typed flights of a daily-folder table; ``flight_date`` comes from the folder name.
+
+    ``folders`` names the date folders to look into (None: all).
+    """
+    paths = root if folders is None else [f"{root}/{name}" for name in folders]
+    raw = spark.read.schema(DAILY_FILE_SCHEMA).options(**CSV_READ, basePath=root).csv(paths)
     named = raw.withColumn("cancelled", F.col("cancelled").cast("int")).withColumnRenamed(DATE_PARTITION, "flight_date")
     return named.select(*FLIGHT_COLUMNS)
 
@@ -68,8 +78,11 @@ def flights_in_range(
     start: datetime.date,
     end: datetime.date,
 ) -> DataFrame:
-    """Flights dated from ``start`` to ``end`` inclusive, reading only those date folders."""
-    return read_daily_files(spark, root).where(F.col("flight_date").between(F.lit(start), F.lit(end)))
+    """Flights dated from ``start`` to ``end`` inclusive, listing and reading only those date folders."""
+    first, last = (f"{DATE_PARTITION}={day.isoformat()}" for day in (start, end))
+    folders = [name for name in folder_names(spark, root) if first <= name <= last]
+    flights = read_daily_files(spark, root, folders or None)
+    return flights.where(F.col("flight_date").between(F.lit(start), F.lit(end)))
 
 
 def register_flights(spark: SparkSession, name: str, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import zipfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.plans import ingest
 from tarmac.schema import FLIGHT_SCHEMA
@@ -128,6 +129,17 @@ def test_range_scan_reads_only_partitions_in_range(spark, tables_dir, scratch):
     assert_same_rows(got.collect(), duck_rows(tables_dir, ingest.FLIGHTS_IN_RANGE_SQL))
 
 
+def test_range_scan_lists_only_folders_in_range(spark, scratch):
+    root = os.path.join(scratch, f"range-{uuid.uuid4().hex}")
+    days = [datetime.date(2007, 12, 30) + datetime.timedelta(days=n) for n in range(5)]
+    rows = [(d.year, d.month, d.day, d.isoweekday(), "CA", "1", "AAA", "BBB", "0900", 1.0, "1000", 2.0, 0, d) for d in days]
+    tables.write_daily_files(spark.createDataFrame(rows, FLIGHT_SCHEMA), root)
+    got = tables.flights_in_range(spark, root, days[1], days[2])
+    assert {re.search(r"date=([0-9-]+)/", f)[1] for f in got.inputFiles()} == {"2007-12-31", "2008-01-01"}
+    assert_same_rows(got.collect(), rows[1:3])
+    assert tables.flights_in_range(spark, root, datetime.date(1999, 1, 1), datetime.date(1999, 2, 1)).collect() == []
+
+
 # A made-up archive record: every field named by its position, but for those given.
 def _record(**fields: str) -> str:
     values = {f"f{i}": f"f{i}" for i in range(44)} | {"f5": "2008-01-03"} | fields
@@ -189,6 +201,23 @@ def test_a_date_is_one_file_however_many_tasks_hold_it(spark, scratch):
     assert all(f",{shown}," in text for shown in ("0.00", "-0.00", "7.00", "-7.00", "0.25", "1.005", "2147483648.00"))
 
 
+def test_a_date_stays_one_file_when_tasks_would_be_too_large(spark, scratch):
+    root = os.path.join(scratch, f"large-{uuid.uuid4().hex}")
+    day = F.date_add(F.lit(datetime.date(2008, 1, 1)), (F.col("id") % 100).cast("int"))
+    values = {"flight_date": day, "flight_num": F.sha2(F.col("id").cast("string"), 256), "dep_delay": F.lit(1.0)}
+    rows = spark.range(0, 20_000, 1, 12).select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        tables.write_daily_files(rows, root)
+    finally:
+        spark.conf.set(size, before)
+    files = [len([f for f in os.listdir(f"{root}/{d}") if f.startswith("part-")]) for d in os.listdir(root) if d.startswith("date=")]
+    assert files == [1] * 100
+    assert tables.read_daily_files(spark, root).count() == 20_000
+
+
 def test_daily_files_keep_every_value(spark, scratch):
     root = os.path.join(scratch, f"exact-{uuid.uuid4().hex}")
     day, other = datetime.date(2008, 1, 3), datetime.date(2008, 1, 4)
